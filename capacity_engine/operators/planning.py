@@ -108,30 +108,31 @@ def _without_tasks(recent: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def capacity_plan(recent: DataFrame, tasks: DataFrame, status: DataFrame, users: DataFrame,
-                  estimates: DataFrame, client_pattern: str) -> DataFrame:
+                  estimates: DataFrame, client_pattern: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """The DATA table: recent projects' tasks with completion, assignees and estimates.
 
     A report row whose project has no landed tasks gives one row with null
     task columns. Client-facing tasks are dropped after the spine is formed,
     so a project whose tasks are all client tasks disappears from the plan.
+    ``carry`` names columns of ``recent`` kept on every plan row.
     """
     kept = exclude_client_tasks(tasks, client_pattern)
     assigned = attach_estimates(task_assignments(kept, status, users), estimates)
-    matched = assigned.join(recent.select("project_number"), "project_number", "inner")
-    empty = _without_tasks(recent, tasks).select("project_number")
-    return matched.select(*PLAN_COLUMNS).unionByName(
-        _null_plan_rows(empty), allowMissingColumns=False
+    matched = assigned.join(recent.select("project_number", *carry), "project_number", "inner")
+    empty = _without_tasks(recent, tasks).select("project_number", *carry)
+    return matched.select(*PLAN_COLUMNS, *carry).unionByName(
+        _null_plan_rows(empty, carry), allowMissingColumns=False
     )
 
 
-def _null_plan_rows(projects: DataFrame) -> DataFrame:
+def _null_plan_rows(projects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     types = {
         "task_key": "string", "task_name": "string", "plan_start": "timestamp_ntz",
         "plan_complete": "timestamp_ntz", "act_start": "timestamp_ntz",
         "act_complete": "timestamp_ntz", "user_name": "string", "estimate": "double",
     }
     return projects.select(
-        "project_number", *[F.lit(None).cast(t).alias(c) for c, t in types.items()]
+        "project_number", *[F.lit(None).cast(t).alias(c) for c, t in types.items()], *carry
     )
 
 

@@ -1,7 +1,7 @@
 -- Quota status per attempt.
 WITH
 attempts AS (
-  SELECT attempt_id, min(quota_key) AS quota_key, min(ts) AS ts FROM api_attempts GROUP BY attempt_id
+  SELECT attempt_id, arg_min(quota_key, (logged_at, ts, quota_key)) AS quota_key, arg_min(ts, (logged_at, ts, quota_key)) AS ts FROM api_attempts GROUP BY attempt_id
 ),
 status AS (
   SELECT attempt_id, quota_key, ts, count(*) OVER w AS n,

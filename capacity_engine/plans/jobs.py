@@ -19,7 +19,7 @@ from capacity_engine.functions import (
 )
 from capacity_engine.operators import estimates as est
 from capacity_engine.operators import fetch_log as fl
-from capacity_engine.operators import planning, quality, quota, reporting
+from capacity_engine.operators import model, planning, quality, quota, reporting
 from capacity_engine.params import PlanParams
 from capacity_engine.plans.landing import Landing
 from capacity_engine.sources import scans
@@ -404,3 +404,9 @@ def stage_row_counts(spark: SparkSession, landing_dir: str, params: PlanParams =
         "plan_rows": plan,
         "unassigned": planning.unassigned_projects(plan, params.as_of),
     })
+
+
+# Model.
+def hours_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Predicted daily hours for the held-out (recent) daily totals."""
+    return model.hours_model(Landing(spark, landing_dir).estimate_chain["daily_totals"])

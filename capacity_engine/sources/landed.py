@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +30,13 @@ def current_rows(landed: DataFrame, key: str) -> DataFrame:
 def current_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Current rows of a landed table that is replaced per landing key."""
     return current_rows(read_landed(spark, landing_dir, table), LANDING_KEYS[table])
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Union landed batches by column name; a column missing from a batch is null there.
+
+    Duplicates are kept. Columns keep the order in which they first appear.
+    """
+    if not batches:
+        raise ValueError("union_batches needs at least one batch")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)

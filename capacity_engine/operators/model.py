@@ -32,13 +32,23 @@ def split_by_work_date(daily_totals: DataFrame, split_date: str = "2026-07-01"):
 
 
 def fit_medians(train: DataFrame, accuracy: int = 10_000) -> dict[tuple[str, ...], DataFrame]:
-    """Per level: the approximate median and row count of training totals per group."""
-    return {
-        level: train.groupBy(*level).agg(
-            F.percentile_approx("actual_hours", 0.5, accuracy).alias(f"_m{i}"),
-            F.count(F.lit(1)).alias(f"_n{i}"))
-        for i, level in enumerate(LEVELS)
-    }
+    """Per level: the approximate median and row count of training totals per group.
+
+    All levels come from one GROUPING SETS aggregation (one shuffle); each
+    level is then the slice of that result with its grouping id.
+    """
+    columns = sorted({c for level in LEVELS for c in level})
+    stats = train.groupingSets([list(level) for level in LEVELS], *columns).agg(
+        F.percentile_approx("actual_hours", 0.5, accuracy).alias("_median"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.grouping_id(*columns).alias("_gid"),
+    )
+    out = {}
+    for i, level in enumerate(LEVELS):
+        gid = sum(1 << (len(columns) - 1 - j) for j, c in enumerate(columns) if c not in level)
+        out[level] = stats.where(F.col("_gid") == gid).select(
+            *level, F.col("_median").alias(f"_m{i}"), F.col("_rows").alias(f"_n{i}"))
+    return out
 
 
 def predict(rows: DataFrame, medians: dict[tuple[str, ...], DataFrame], overall: float,
@@ -54,8 +64,13 @@ def predict(rows: DataFrame, medians: dict[tuple[str, ...], DataFrame], overall:
 
 
 def hours_model(daily_totals: DataFrame, split_date: str = "2026-07-01", min_rows: int = 3) -> DataFrame:
-    """Predictions for every test row (work date on or after ``split_date``)."""
-    train, test = split_by_work_date(daily_totals, split_date)
+    """Predictions for every test row (work date on or after ``split_date``).
+
+    The daily totals feed the fit and the predictions, so they are
+    checkpointed once (to the shared checkpoint folder) instead of being
+    recomputed from the landings for each use.
+    """
+    train, test = split_by_work_date(daily_totals.checkpoint(eager=True), split_date)
     overall = train.agg(F.percentile_approx("actual_hours", 0.5, 10_000).alias("m")).first()["m"]
     predicted = predict(test, fit_medians(train), overall if overall is not None else 0.0, min_rows)
     return predicted.select(*DAILY_KEYS, "actual_hours", "predicted")

@@ -24,6 +24,7 @@ from capacity_engine.params import PlanParams
 from capacity_engine.plans.landing import Landing
 from capacity_engine.sources import scans
 from capacity_engine.sources.landed import read_landed
+from capacity_engine.session import checkpoint_root
 from capacity_engine.sources.schemas import LANDING_KEYS
 
 DEFAULT = PlanParams()
@@ -394,7 +395,7 @@ def stage_row_counts(spark: SparkSession, landing_dir: str, params: PlanParams =
     land = Landing(spark, landing_dir)
     chain = land.estimate_chain
     plan = land.plan(params)
-    return reporting.stage_row_counts({
+    return reporting.stage_row_counts_once([chain["named_entries"], plan], {
         "employees": land.employees,
         "named_entries": chain["named_entries"],
         "daily_totals": chain["daily_totals"],
@@ -409,4 +410,5 @@ def stage_row_counts(spark: SparkSession, landing_dir: str, params: PlanParams =
 # Model.
 def hours_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Predicted daily hours for the held-out (recent) daily totals."""
+    checkpoint_root(spark)
     return model.hours_model(Landing(spark, landing_dir).estimate_chain["daily_totals"])

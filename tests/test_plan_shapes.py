@@ -21,8 +21,9 @@ def test_plan_has_no_python_or_cartesian(spark, data_root, name):
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
-    text = _plan(jobs.quota_window_count(spark, f"{data_root}/sf0.001"))
-    assert "logged_at" not in text.split("ReadSchema:")[1].split("\n")[0]
+    text = _plan(jobs.fetch_latency_stats(spark, f"{data_root}/sf0.001"))
+    read = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "body" not in read and "request_key" not in read and "elapsed_ms" in read
 
 
 def test_fetch_log_filter_reaches_the_scan(spark, data_root):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,20 +67,3 @@ def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def stage_row_counts_once(shared: list[DataFrame], stages: dict[str, DataFrame]) -> DataFrame:
-    """Stage counts computed in one job, with the stages that feed several others persisted.
-
-    ``shared`` frames are persisted (memory, spilling to disk; lost blocks are
-    recomputed from lineage) for the one counting job and released after it;
-    the eight counts are returned as a small table.
-    """
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = stage_row_counts(stages).collect()
-    finally:
-        for df in shared:
-            df.unpersist()
-    spark = next(iter(stages.values())).sparkSession
-    return spark.createDataFrame([(r.stage, r.n_rows) for r in rows], "stage string, n_rows bigint")

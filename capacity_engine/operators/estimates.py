@@ -91,3 +91,19 @@ def estimates_from_sheets(current_sheets: DataFrame, entries: DataFrame | None =
         "client_estimates": client,
         "user_task_estimates": user_task_estimates(client),
     }
+
+
+def estimate_drift(previous: DataFrame, current: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Person and task estimates that appeared, disappeared or moved between two states.
+
+    ``previous`` and ``current`` are user-task estimate tables. ``change`` is
+    current minus previous (null when either side is missing); changes within
+    ``tolerance`` count as no change.
+    """
+    p = previous.select("user_name", "task_name", F.col("estimate").alias("previous_estimate"))
+    c = current.select("user_name", "task_name", F.col("estimate").alias("current_estimate"))
+    both = p.join(c, ["user_name", "task_name"], "full_outer")
+    change = F.col("current_estimate") - F.col("previous_estimate")
+    moved = (F.col("previous_estimate").isNull() != F.col("current_estimate").isNull()) | (F.abs(change) > tolerance)
+    return both.where(moved).select("user_name", "task_name", "previous_estimate", "current_estimate",
+                                    change.alias("change"))

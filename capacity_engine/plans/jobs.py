@@ -412,3 +412,27 @@ def hours_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Predicted daily hours for the held-out (recent) daily totals."""
     checkpoint_root(spark)
     return model.hours_model(Landing(spark, landing_dir).estimate_chain["daily_totals"])
+
+
+def estimate_drift(spark: SparkSession, landing_dir: str, before: datetime | None = None) -> DataFrame:
+    """How person and task estimates moved with the latest landing run.
+
+    The previous state is the timesheet landings fetched before ``before``
+    (default: midnight of the latest landing day); the current state is all
+    landings.
+    """
+    from capacity_engine.functions import ntz_literal
+    from capacity_engine.sources.landed import landed_as_of
+
+    sheets = read_landed(spark, landing_dir, "timesheets")
+    if before is None:
+        cutoff = sheets.agg(F.max(F.to_date("fetched_at")).cast("timestamp_ntz")).first()[0]
+    else:
+        cutoff = before
+    land = Landing(spark, landing_dir)
+    if cutoff is None:
+        previous = land.estimate_chain["user_task_estimates"].limit(0)
+    else:
+        previous_sheets = landed_as_of(sheets, "request_key", ntz_literal(cutoff))
+        previous = est.estimates_from_sheets(previous_sheets)["user_task_estimates"]
+    return est.estimate_drift(previous, land.estimate_chain["user_task_estimates"])

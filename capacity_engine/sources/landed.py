@@ -27,6 +27,11 @@ def current_rows(landed: DataFrame, key: str) -> DataFrame:
     return landed.join(latest, on=[key, "fetched_at"], how="left_semi")
 
 
+def landed_as_of(landed: DataFrame, key: str, before) -> DataFrame:
+    """Current rows as they stood before ``before``: landings fetched earlier only."""
+    return current_rows(landed.where(F.col("fetched_at") < before), key)
+
+
 def current_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Current rows of a landed table that is replaced per landing key."""
     return current_rows(read_landed(spark, landing_dir, table), LANDING_KEYS[table])

@@ -142,3 +142,10 @@ def test_payload_rejects_flag_sheets_without_entries(spark, landing):
     rejects = {(r.reject_reason, r.record_key) for r in jobs.payload_rejects(spark, landing).collect()}
     assert ("no_entries", "sheet3") in rejects
     assert ("no_project_number", "4") in rejects
+
+
+def test_estimate_drift_shows_the_relanded_history(spark, landing):
+    # The later landing of e1 replaced 40 hours with the worked example's entries.
+    drift = {(r.user_name, r.task_name): (r.previous_estimate, r.current_estimate)
+             for r in jobs.estimate_drift(spark, landing, before=LATER).collect()}
+    assert drift == {("ann", "Design"): (40.0, 7.0)}

@@ -77,7 +77,7 @@ def hours_model(daily_totals: DataFrame, split_date: str = "2026-07-01", min_row
 
 
 def baseline_predictions(daily_totals: DataFrame, split_date: str = "2026-07-01") -> DataFrame:
-    """The reference predictor: mean training hours of the (user, task name), else the overall mean."""
+    """The baseline predictor: mean training hours of the (user, task name), else the overall mean."""
     train, test = split_by_work_date(daily_totals, split_date)
     overall = train.agg(F.avg("actual_hours").alias("m")).first()["m"]
     means = train.groupBy("user_name", "task_name").agg(F.avg("actual_hours").alias("_mean"))

@@ -1,4 +1,4 @@
-"""Reference SQL of the batch jobs, for checking them with a second engine.
+"""Plain-SQL statements of the batch jobs, for checking them with a second engine.
 
 Each ``sql/<job>.sql`` file states in plain SQL (DuckDB dialect, default
 parameters) what the job of the same name returns, over views named after
@@ -13,7 +13,7 @@ LANDED_TABLES = ["employees", "timesheets", "project_report", "project_tasks", "
                  "fetch_log", "api_attempts"]
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL text."""
+def job_sql() -> dict[str, str]:
+    """Job name -> SQL text."""
     folder = resources.files("capacity_engine.plans") / "sql"
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -1,12 +1,12 @@
-"""Every batch job equals its reference SQL (run by DuckDB) on the shared tables."""
+"""Every batch job equals its SQL statement (run by DuckDB) on the shared tables."""
 
 import pytest
 
 from capacity_engine.plans import jobs
-from capacity_engine.plans.reference_sql import LANDED_TABLES, reference_sql
+from capacity_engine.plans.statements import LANDED_TABLES, job_sql
 from compare import diff, duck_connection
 
-SQL = reference_sql()
+SQL = job_sql()
 JOB_FOR = {"interactive_capacity_plan": jobs.interactive_capacity_plan_rows}
 
 
@@ -25,5 +25,5 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, folder, duck, name):
+def test_job_matches_job_sql(spark, folder, duck, name):
     assert diff(_job(name)(spark, folder), duck, SQL[name]) is None

@@ -37,18 +37,31 @@ def duck_rows(con, sql: str):
     return con.sql(sql).fetchall()
 
 
-def diff(spark_df, con, sql: str, digits: int = 6) -> str | None:
-    """None when equal as multisets (floats rounded to ``digits``), else a short report."""
-    a = as_multiset(spark_rows(spark_df), digits)
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=tol, abs_tol=tol) or (math.isnan(x) and math.isnan(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((v is None, str(round(v, 3)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def diff(spark_df, con, sql: str, tol: float = 1e-9) -> str | None:
+    """None when the results are equal as multisets (floats within ``tol``), else a short report."""
     cols = con.sql(sql).columns
-    b = as_multiset(duck_rows(con, sql), digits)
     if list(cols) != list(spark_df.columns):
         return f"columns differ: spark {spark_df.columns} sql {cols}"
-    if a == b:
+    a = sorted((tuple(_norm(v, 15) for v in r) for r in spark_rows(spark_df)), key=_sort_key)
+    b = sorted((tuple(_norm(v, 15) for v in r) for r in duck_rows(con, sql)), key=_sort_key)
+    if len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b)):
         return None
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return (f"spark {sum(a.values())} rows, sql {sum(b.values())} rows; "
+    ma, mb = as_multiset(a, 6), as_multiset(b, 6)
+    only_a = list((ma - mb).elements())[:5]
+    only_b = list((mb - ma).elements())[:5]
+    return (f"spark {len(a)} rows, sql {len(b)} rows; "
             f"only in spark {only_a}; only in sql {only_b}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from capacity_engine.functions import period_label as label_of
 from capacity_engine.functions import (
-    normalize_project_number as normalize, parse_wall_clock as parse,
+    normalize_project_number as normalize, ntz_literal, parse_wall_clock as parse,
     planning_period_end, planning_period_start,
 )
 from capacity_engine.operators import estimates as est
@@ -23,7 +23,7 @@ from capacity_engine.operators import model, planning, quality, quota, reporting
 from capacity_engine.params import PlanParams
 from capacity_engine.plans.landing import Landing
 from capacity_engine.sources import scans
-from capacity_engine.sources.landed import read_landed
+from capacity_engine.sources.landed import landed_as_of, read_landed
 from capacity_engine.session import checkpoint_root
 from capacity_engine.sources.schemas import LANDING_KEYS
 
@@ -421,9 +421,6 @@ def estimate_drift(spark: SparkSession, landing_dir: str, before: datetime | Non
     (default: midnight of the latest landing day); the current state is all
     landings.
     """
-    from capacity_engine.functions import ntz_literal
-    from capacity_engine.sources.landed import landed_as_of
-
     sheets = read_landed(spark, landing_dir, "timesheets")
     if before is None:
         cutoff = sheets.agg(F.max(F.to_date("fetched_at")).cast("timestamp_ntz")).first()[0]

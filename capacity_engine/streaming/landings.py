@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from capacity_engine.operators import estimates as est
 from capacity_engine.operators import planning
@@ -19,7 +20,7 @@ from capacity_engine.params import PlanParams
 from capacity_engine.plans.ingest import HIDDEN, task_tables, timesheet_tables
 from capacity_engine.plans.landing import Landing
 from capacity_engine.sources import scans
-from capacity_engine.sources.schemas import LANDING_KEYS
+from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
 from capacity_engine.sources.store import LandingStore, VersionedStore
 from capacity_engine.streaming.sources import StreamFolders, read_stream, run
 
@@ -61,32 +62,25 @@ def timesheets_upsert_stream(spark: SparkSession, landing_dir: str, out_dir: str
     source = read_stream(spark, landing_dir, "timesheets", max_files_per_trigger)
     run(source.writeStream.foreachBatch(lambda b, i: merge(b, i))
         .option("checkpointLocation", folders.checkpoint))
-    entries = scans.scan_time_entries(_tag(source.sparkSession.createDataFrame([], source.schema), "timesheets"))
-    return store.current("entries", _with_hidden(entries))
+    empty = _tag(spark.createDataFrame([], LANDED_SCHEMAS["timesheets"]), "timesheets")
+    return store.current("entries", _with_hidden(scans.scan_time_entries(empty)))
 
 
-def _with_hidden(df: DataFrame):
-    from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
-
+def _with_hidden(df: DataFrame) -> StructType:
+    """Schema of a stored derived table: its columns plus the hidden landing identity."""
     return StructType(df.schema.fields + [StructField("_landing_key", StringType()),
                                           StructField("_fetched_at", TimestampNTZType())])
 
 
 def current_sheets_and_entries(spark: SparkSession, store: LandingStore) -> tuple[DataFrame, DataFrame]:
     """Current sheet headers (for owners) and raw-date entries from a timesheet store."""
-    empty = spark.createDataFrame([], _landed_timesheets_schema())
+    empty = spark.createDataFrame([], LANDED_SCHEMAS["timesheets"])
     tagged = _tag(empty, "timesheets")
     sheets = store.current("sheets", _with_hidden(scans.scan_timesheets(tagged)))
     entries = store.current("entries_raw", _with_hidden(scans.time_entries_raw(tagged)))
     return sheets, entries
 
 
-def _landed_timesheets_schema():
-    from capacity_engine.sources.schemas import LANDED_SCHEMAS
-
-    return LANDED_SCHEMAS["timesheets"]
-
-
 def estimates_from_store(spark: SparkSession, store: LandingStore) -> dict[str, DataFrame]:
     sheets, entries = current_sheets_and_entries(spark, store)
     named = est.name_time_entries(entries, est.timesheet_owners(sheets))
@@ -129,8 +123,8 @@ def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanPara
     land = Landing(spark, landing_dir)
 
     def current_plan() -> DataFrame:
-        empty_tasks = _tag(spark.createDataFrame([], _schema("project_tasks")), "project_tasks")
-        empty_status = _tag(spark.createDataFrame([], _schema("task_status")), "task_status")
+        empty_tasks = _tag(spark.createDataFrame([], LANDED_SCHEMAS["project_tasks"]), "project_tasks")
+        empty_status = _tag(spark.createDataFrame([], LANDED_SCHEMAS["task_status"]), "task_status")
         tasks = task_store.current("tasks", _with_hidden(scans.scan_project_tasks(empty_tasks)))
         users = task_store.current("assignees", _with_hidden(scans.scan_task_users(empty_tasks)))
         status = status_store.current("completions", _with_hidden(scans.scan_task_status(empty_status)))
@@ -155,9 +149,3 @@ def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanPara
     both = tasks_in.unionByName(status_in, allowMissingColumns=True)
     run(both.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint))
     return plan_store.read(current_plan().schema)
-
-
-def _schema(table: str):
-    from capacity_engine.sources.schemas import LANDED_SCHEMAS
-
-    return LANDED_SCHEMAS[table]

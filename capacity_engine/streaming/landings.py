@@ -27,7 +27,8 @@ from capacity_engine.streaming.sources import StreamFolders, read_stream, run
 DEFAULT = PlanParams()
 
 
-def _tag(df: DataFrame, table: str) -> DataFrame:
+def tag_landing(df: DataFrame, table: str) -> DataFrame:
+    """Add the hidden landing identity (landing key and fetched_at) of a landed table."""
     return df.withColumn("_landing_key", F.col(LANDING_KEYS[table])) \
         .withColumn("_fetched_at", F.col("fetched_at"))
 
@@ -47,7 +48,7 @@ def _upsert_timesheets(spark: SparkSession, root: str):
     store = LandingStore(spark, f"{root}/timesheets")
 
     def merge(batch: DataFrame, batch_id: int) -> LandingStore:
-        tagged = _tag(batch, "timesheets")
+        tagged = tag_landing(batch, "timesheets")
         store.ingest(timesheet_stream_tables(tagged), tagged, write_id=_batch_id(batch_id), skip_known=False)
         return store
 
@@ -62,7 +63,7 @@ def timesheets_upsert_stream(spark: SparkSession, landing_dir: str, out_dir: str
     source = read_stream(spark, landing_dir, "timesheets", max_files_per_trigger)
     run(source.writeStream.foreachBatch(lambda b, i: merge(b, i))
         .option("checkpointLocation", folders.checkpoint))
-    empty = _tag(spark.createDataFrame([], LANDED_SCHEMAS["timesheets"]), "timesheets")
+    empty = tag_landing(spark.createDataFrame([], LANDED_SCHEMAS["timesheets"]), "timesheets")
     return store.current("entries", _with_hidden(scans.scan_time_entries(empty)))
 
 
@@ -75,7 +76,7 @@ def _with_hidden(df: DataFrame) -> StructType:
 def current_sheets_and_entries(spark: SparkSession, store: LandingStore) -> tuple[DataFrame, DataFrame]:
     """Current sheet headers (for owners) and raw-date entries from a timesheet store."""
     empty = spark.createDataFrame([], LANDED_SCHEMAS["timesheets"])
-    tagged = _tag(empty, "timesheets")
+    tagged = tag_landing(empty, "timesheets")
     sheets = store.current("sheets", _with_hidden(scans.scan_timesheets(tagged)))
     entries = store.current("entries_raw", _with_hidden(scans.time_entries_raw(tagged)))
     return sheets, entries
@@ -123,8 +124,8 @@ def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanPara
     land = Landing(spark, landing_dir)
 
     def current_plan() -> DataFrame:
-        empty_tasks = _tag(spark.createDataFrame([], LANDED_SCHEMAS["project_tasks"]), "project_tasks")
-        empty_status = _tag(spark.createDataFrame([], LANDED_SCHEMAS["task_status"]), "task_status")
+        empty_tasks = tag_landing(spark.createDataFrame([], LANDED_SCHEMAS["project_tasks"]), "project_tasks")
+        empty_status = tag_landing(spark.createDataFrame([], LANDED_SCHEMAS["task_status"]), "task_status")
         tasks = task_store.current("tasks", _with_hidden(scans.scan_project_tasks(empty_tasks)))
         users = task_store.current("assignees", _with_hidden(scans.scan_task_users(empty_tasks)))
         status = status_store.current("completions", _with_hidden(scans.scan_task_status(empty_status)))
@@ -133,9 +134,9 @@ def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanPara
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         write_id = _batch_id(batch_id)
-        tasks = _tag(batch.where(F.col("_source") == "project_tasks").drop("_source", "act_complete"),
+        tasks = tag_landing(batch.where(F.col("_source") == "project_tasks").drop("_source", "act_complete"),
                      "project_tasks")
-        status = _tag(batch.where(F.col("_source") == "task_status")
+        status = tag_landing(batch.where(F.col("_source") == "task_status")
                       .select("task_key", "request_key", "fetched_at", "act_complete"), "task_status")
         task_store.ingest(task_tables(tasks), tasks, write_id=write_id, skip_known=False)
         status_store.ingest({"completions": scans.scan_task_status(status, HIDDEN)}, status,

@@ -61,3 +61,20 @@ def test_fetch_audit_stream_equals_batch(spark, odd, scratch):
     got = fetch_audit.fetch_audit_stream(spark, src, f"{scratch}/out", max_files_per_trigger=1)
     want = fetch_audit.fetch_audit_counts(spark.read.parquet(f"{odd}/fetch_log.parquet"))
     assert _same(got, want)
+
+
+def test_compacted_store_reads_the_same(spark, odd, scratch):
+    from capacity_engine.sources.store import LandingStore
+    from capacity_engine.streaming.landings import tag_landing, timesheet_stream_tables
+
+    src = f"{scratch}/in"
+    replay_folder(spark, odd, "timesheets", "fetched_at", 5, src, first=3)
+    landings.timesheets_upsert_stream(spark, src, f"{scratch}/ups", max_files_per_trigger=1)
+    store = LandingStore(spark, f"{scratch}/ups/timesheets")
+    empty = tag_landing(spark.createDataFrame([], spark.read.parquet(f"{odd}/timesheets.parquet").schema), "timesheets")
+    schemas = {name: df.schema for name, df in timesheet_stream_tables(empty).items()}
+    assert store.compact(schemas) is not None
+    replay_folder(spark, odd, "timesheets", "fetched_at", 5, src)
+    entries = landings.timesheets_upsert_stream(spark, src, f"{scratch}/ups", max_files_per_trigger=1)
+    assert _same(entries, jobs.scan_time_entries(spark, odd))
+    assert len(store._committed()) == 3

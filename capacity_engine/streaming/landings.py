@@ -44,12 +44,25 @@ def timesheet_stream_tables(tagged: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+COMPACT_EVERY = 100
+
+
+def _maybe_compact(store: LandingStore, tables: dict[str, DataFrame], batch_id: int,
+                   every: int | None = None) -> None:
+    """Every ``every`` batches (default ``COMPACT_EVERY``), fold the store's batch folders into one base."""
+    every = COMPACT_EVERY if every is None else every
+    if every and batch_id > 0 and batch_id % every == 0:
+        store.compact({name: df.schema for name, df in tables.items()})
+
+
 def _upsert_timesheets(spark: SparkSession, root: str):
     store = LandingStore(spark, f"{root}/timesheets")
 
     def merge(batch: DataFrame, batch_id: int) -> LandingStore:
         tagged = tag_landing(batch, "timesheets")
-        store.ingest(timesheet_stream_tables(tagged), tagged, write_id=_batch_id(batch_id), skip_known=False)
+        tables = timesheet_stream_tables(tagged)
+        store.ingest(tables, tagged, write_id=_batch_id(batch_id), skip_known=False)
+        _maybe_compact(store, tables, batch_id)
         return store
 
     return store, merge
@@ -138,9 +151,12 @@ def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanPara
                      "project_tasks")
         status = tag_landing(batch.where(F.col("_source") == "task_status")
                       .select("task_key", "request_key", "fetched_at", "act_complete"), "task_status")
-        task_store.ingest(task_tables(tasks), tasks, write_id=write_id, skip_known=False)
-        status_store.ingest({"completions": scans.scan_task_status(status, HIDDEN)}, status,
-                            write_id=write_id, skip_known=False)
+        task_derived = task_tables(tasks)
+        status_derived = {"completions": scans.scan_task_status(status, HIDDEN)}
+        task_store.ingest(task_derived, tasks, write_id=write_id, skip_known=False)
+        status_store.ingest(status_derived, status, write_id=write_id, skip_known=False)
+        _maybe_compact(task_store, task_derived, batch_id)
+        _maybe_compact(status_store, status_derived, batch_id)
         plan_store.write(current_plan())
 
     tasks_in = read_stream(spark, landing_dir, "project_tasks", max_files_per_trigger) \

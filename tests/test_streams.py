@@ -78,3 +78,12 @@ def test_compacted_store_reads_the_same(spark, odd, scratch):
     entries = landings.timesheets_upsert_stream(spark, src, f"{scratch}/ups", max_files_per_trigger=1)
     assert _same(entries, jobs.scan_time_entries(spark, odd))
     assert len(store._committed()) == 3
+
+
+def test_streams_compacting_every_two_batches_stay_exact(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(landings, "COMPACT_EVERY", 2)
+    src = replay_folder(spark, odd, "timesheets", "fetched_at", 7, f"{scratch}/in")
+    estimates = landings.estimates_stream(spark, src, f"{scratch}/est", max_files_per_trigger=1)
+    assert _same(estimates, jobs.user_task_estimates(spark, odd))
+    folders = os.listdir(f"{scratch}/est/timesheets/_landings")
+    assert sum(f.startswith("ingest=compact-") for f in folders) == 3

@@ -91,7 +91,8 @@ def scan_project_tasks(current_tasks: DataFrame, extra: tuple[str, ...] = ()) ->
         parse_wall_clock("plan_complete").alias("plan_complete"),
         parse_wall_clock("act_start").alias("act_start"),
         normalize_project_number("project_number").alias("payload_project_number"),
-        F.coalesce(F.size("task_users"), F.lit(0)).cast("int").alias("n_users"),
+        F.when(F.col("task_users").isNull(), F.lit(0)).otherwise(F.size("task_users")).cast("int")
+        .alias("n_users"),
         *extra,
     )
 

@@ -185,3 +185,18 @@ def interactive_capacity_plan(recent: DataFrame, limited: DataFrame, tasks: Data
     skipped = recent.join(chosen, "report_pos", "left_anti").select("project_number")
     plan = capacity_plan(fetched, tasks, status, users, estimates, client_pattern)
     return plan.unionByName(_null_plan_rows(skipped))
+
+
+def plan_changes(previous: DataFrame, current: DataFrame, digits: int = 9) -> DataFrame:
+    """Plan rows added or removed between two plans, as multisets.
+
+    Estimates are compared rounded to ``digits`` decimals, so re-aggregating the
+    same hours never shows up as a change. ``exceptAll`` keeps repeated rows'
+    multiplicities and runs as a distributed aggregation.
+    """
+    def rounded(df: DataFrame) -> DataFrame:
+        return df.select(*PLAN_COLUMNS).withColumn("estimate", F.round("estimate", digits))
+
+    before, after = rounded(previous), rounded(current)
+    return after.exceptAll(before).select(F.lit("added").alias("change"), *PLAN_COLUMNS).unionByName(
+        before.exceptAll(after).select(F.lit("removed").alias("change"), *PLAN_COLUMNS))

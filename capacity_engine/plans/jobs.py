@@ -433,3 +433,40 @@ def estimate_drift(spark: SparkSession, landing_dir: str, before: datetime | Non
         previous_sheets = landed_as_of(sheets, "request_key", ntz_literal(cutoff))
         previous = est.estimates_from_sheets(previous_sheets)["user_task_estimates"]
     return est.estimate_drift(previous, land.estimate_chain["user_task_estimates"])
+
+
+def _latest_landing_day(spark: SparkSession, landing_dir: str):
+    """Midnight of the latest landing day over the task, completion and timesheet landings."""
+    days = [read_landed(spark, landing_dir, t).agg(F.max("fetched_at").alias("m"))
+            for t in ("timesheets", "project_tasks", "task_status", "project_report")]
+    latest = days[0]
+    for d in days[1:]:
+        latest = latest.unionByName(d)
+    return latest.agg(F.max(F.to_date("m")).cast("timestamp_ntz")).first()[0]
+
+
+def plan_changes(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT,
+                 before: datetime | None = None) -> DataFrame:
+    """Plan rows the latest landing run added or removed, for the same as_of.
+
+    The previous plan is computed from the landings fetched before ``before``
+    (default: midnight of the latest landing day), the current one from all
+    landings.
+    """
+    cutoff = before or _latest_landing_day(spark, landing_dir)
+    land = Landing(spark, landing_dir)
+    current = land.plan(params)
+    if cutoff is None:
+        return planning.plan_changes(current.limit(0), current)
+    at = ntz_literal(cutoff)
+
+    def as_of(table: str) -> DataFrame:
+        return landed_as_of(read_landed(spark, landing_dir, table), LANDING_KEYS[table], at)
+
+    previous = planning.capacity_plan(
+        planning.recent_projects(scans.scan_project_report(as_of("project_report")), params.as_of,
+                                 params.history_days),
+        scans.scan_project_tasks(as_of("project_tasks")), scans.scan_task_status(as_of("task_status")),
+        scans.scan_task_users(as_of("project_tasks")),
+        est.estimates_from_sheets(as_of("timesheets"))["user_task_estimates"], params.client_pattern)
+    return planning.plan_changes(previous, current)

@@ -187,16 +187,15 @@ def interactive_capacity_plan(recent: DataFrame, limited: DataFrame, tasks: Data
     return plan.unionByName(_null_plan_rows(skipped))
 
 
-def plan_changes(previous: DataFrame, current: DataFrame, digits: int = 9) -> DataFrame:
-    """Plan rows added or removed between two plans, as multisets.
+def plan_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Plan rows added or removed between two plans, compared as multisets.
 
-    Estimates are compared rounded to ``digits`` decimals, so re-aggregating the
-    same hours never shows up as a change. ``exceptAll`` keeps repeated rows'
-    multiplicities and runs as a distributed aggregation.
+    Rows are compared on everything but the estimate (estimate moves are the
+    job of ``estimate_drift``, and floating sums never compare exactly).
+    ``exceptAll`` keeps repeated rows' multiplicities and runs as a
+    distributed aggregation.
     """
-    def rounded(df: DataFrame) -> DataFrame:
-        return df.select(*PLAN_COLUMNS).withColumn("estimate", F.round("estimate", digits))
-
-    before, after = rounded(previous), rounded(current)
-    return after.exceptAll(before).select(F.lit("added").alias("change"), *PLAN_COLUMNS).unionByName(
-        before.exceptAll(after).select(F.lit("removed").alias("change"), *PLAN_COLUMNS))
+    keys = [c for c in PLAN_COLUMNS if c != "estimate"]
+    before, after = previous.select(*keys), current.select(*keys)
+    return after.exceptAll(before).select(F.lit("added").alias("change"), *keys).unionByName(
+        before.exceptAll(after).select(F.lit("removed").alias("change"), *keys))

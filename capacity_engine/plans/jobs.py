@@ -447,7 +447,7 @@ def _latest_landing_day(spark: SparkSession, landing_dir: str):
 
 def plan_changes(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT,
                  before: datetime | None = None) -> DataFrame:
-    """Plan rows the latest landing run added or removed, for the same as_of.
+    """Plan rows (without estimates) the latest landing run added or removed, for the same as_of.
 
     The previous plan is computed from the landings fetched before ``before``
     (default: midnight of the latest landing day), the current one from all

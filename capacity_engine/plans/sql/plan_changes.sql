@@ -152,6 +152,6 @@ plan_before AS (
   LEFT JOIN ute_before e ON e.user_name = a.user_name AND e.task_name = a.task_name
   WHERE NOT coalesce(regexp_matches(a.task_name, '[Cc}]lient'), false)
 )
-SELECT 'added' AS change, * FROM (SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name, round(estimate, 9) AS estimate FROM plan EXCEPT ALL SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name, round(estimate, 9) AS estimate FROM plan_before)
+SELECT 'added' AS change, * FROM (SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name FROM plan EXCEPT ALL SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name FROM plan_before)
 UNION ALL
-SELECT 'removed' AS change, * FROM (SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name, round(estimate, 9) AS estimate FROM plan_before EXCEPT ALL SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name, round(estimate, 9) AS estimate FROM plan)
+SELECT 'removed' AS change, * FROM (SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name FROM plan_before EXCEPT ALL SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name FROM plan)

@@ -87,3 +87,9 @@ def test_streams_compacting_every_two_batches_stay_exact(spark, odd, scratch, mo
     assert _same(estimates, jobs.user_task_estimates(spark, odd))
     folders = os.listdir(f"{scratch}/est/timesheets/_landings")
     assert sum(f.startswith("ingest=compact-") for f in folders) == 3
+
+
+def test_quota_stream_compacting_every_two_batches_stays_exact(spark, odd, scratch):
+    src = replay_folder(spark, odd, "api_attempts", "logged_at", 7, f"{scratch}/in")
+    got = quota.quota_status_stream(spark, src, f"{scratch}/out", max_files_per_trigger=1, compact_every=2)
+    assert _same(got, jobs.quota_status(spark, odd))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from capacity_engine.functions import normalize_project_number
 from capacity_engine.operators import estimates as est
 from capacity_engine.operators import planning
 from capacity_engine.params import PlanParams
@@ -126,38 +127,53 @@ def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanPara
     """Refresh the plan as task and completion landings arrive.
 
     Both landings are read as one stream (a union with a ``_source`` tag), so
-    one checkpoint orders all updates and each micro-batch ends with one plan
-    version that reflects everything landed so far. Timesheets and the report
-    are read whole at every refresh.
+    one checkpoint orders all updates. Estimates and the report are read
+    whole and do not change while the stream runs, so a micro-batch can only
+    change the plan rows of the projects it touches: the first batch lands
+    the whole plan, later batches recompute only the touched projects. The
+    plan is kept as a landing log keyed by project number with the batch as
+    landing time, so each project's rows are those of its latest refresh.
     """
     folders = StreamFolders.under(spark, out_dir, "capacity_plan_stream")
     task_store = LandingStore(spark, f"{folders.output}/project_tasks")
     status_store = LandingStore(spark, f"{folders.output}/task_status")
-    plan_store = VersionedStore(spark, f"{folders.output}/DATA")
+    plan_log = LandingStore(spark, f"{folders.output}/plan")
     land = Landing(spark, landing_dir)
+    empty_tasks = tag_landing(spark.createDataFrame([], LANDED_SCHEMAS["project_tasks"]), "project_tasks")
+    empty_status = tag_landing(spark.createDataFrame([], LANDED_SCHEMAS["task_status"]), "task_status")
 
-    def current_plan() -> DataFrame:
-        empty_tasks = tag_landing(spark.createDataFrame([], LANDED_SCHEMAS["project_tasks"]), "project_tasks")
-        empty_status = tag_landing(spark.createDataFrame([], LANDED_SCHEMAS["task_status"]), "task_status")
+    def plan_for(projects: DataFrame | None) -> DataFrame:
         tasks = task_store.current("tasks", _with_hidden(scans.scan_project_tasks(empty_tasks)))
         users = task_store.current("assignees", _with_hidden(scans.scan_task_users(empty_tasks)))
         status = status_store.current("completions", _with_hidden(scans.scan_task_status(empty_status)))
-        return planning.capacity_plan(land.recent(params), tasks, status, users,
+        recent = land.recent(params)
+        if projects is not None:
+            tasks, users, status, recent = (df.join(projects, "project_number", "left_semi")
+                                            for df in (tasks, users, status, recent))
+        return planning.capacity_plan(recent, tasks, status, users,
                                       land.estimate_chain["user_task_estimates"], params.client_pattern)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         write_id = _batch_id(batch_id)
         tasks = tag_landing(batch.where(F.col("_source") == "project_tasks").drop("_source", "act_complete"),
-                     "project_tasks")
+                            "project_tasks")
         status = tag_landing(batch.where(F.col("_source") == "task_status")
-                      .select("task_key", "request_key", "fetched_at", "act_complete"), "task_status")
+                             .select("task_key", "request_key", "fetched_at", "act_complete"), "task_status")
         task_derived = task_tables(tasks)
         status_derived = {"completions": scans.scan_task_status(status, HIDDEN)}
         task_store.ingest(task_derived, tasks, write_id=write_id, skip_known=False)
         status_store.ingest(status_derived, status, write_id=write_id, skip_known=False)
         _maybe_compact(task_store, task_derived, batch_id)
         _maybe_compact(status_store, status_derived, batch_id)
-        plan_store.write(current_plan())
+        touched = batch.select(normalize_project_number("request_key").alias("project_number")).distinct()
+        first = plan_log.landing_ids().isEmpty()
+        plan = plan_for(None if first else touched)
+        keys = touched.unionByName(plan.select("project_number")).distinct() if first else touched
+        refreshed_at = F.timestamp_micros(F.lit(batch_id)).cast("timestamp_ntz")
+        rows = plan.withColumn("_landing_key", F.col("project_number")).withColumn("_fetched_at", refreshed_at)
+        ids = keys.select(F.col("project_number").alias("_landing_key"), refreshed_at.alias("_fetched_at"))
+        plan_log.ingest({"plan": rows}, ids, write_id=write_id, skip_known=False)
+        _maybe_compact(plan_log, {"plan": rows}, batch_id)
 
     tasks_in = read_stream(spark, landing_dir, "project_tasks", max_files_per_trigger) \
         .withColumn("_source", F.lit("project_tasks"))
@@ -165,4 +181,5 @@ def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanPara
         .withColumn("_source", F.lit("task_status"))
     both = tasks_in.unionByName(status_in, allowMissingColumns=True)
     run(both.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint))
-    return plan_store.read(current_plan().schema)
+    schema = _with_hidden(plan_for(None))
+    return plan_log.current("plan", schema).select(*planning.PLAN_COLUMNS)

@@ -93,3 +93,16 @@ def test_quota_stream_compacting_every_two_batches_stays_exact(spark, odd, scrat
     src = replay_folder(spark, odd, "api_attempts", "logged_at", 7, f"{scratch}/in")
     got = quota.quota_status_stream(spark, src, f"{scratch}/out", max_files_per_trigger=1, compact_every=2)
     assert _same(got, jobs.quota_status(spark, odd))
+
+
+def test_plan_stream_resumes_from_checkpoint(spark, odd, scratch):
+    src = f"{scratch}/in"
+    replay_folder(spark, odd, "project_tasks", "fetched_at", 4, src, first=2)
+    replay_folder(spark, odd, "task_status", "fetched_at", 4, src, first=1)
+    for t in ("timesheets", "project_report"):
+        os.symlink(f"{odd}/{t}.parquet", f"{src}/{t}.parquet")
+    landings.capacity_plan_stream(spark, src, out_dir=f"{scratch}/out", max_files_per_trigger=1)
+    replay_folder(spark, odd, "project_tasks", "fetched_at", 4, src)
+    replay_folder(spark, odd, "task_status", "fetched_at", 4, src)
+    got = landings.capacity_plan_stream(spark, src, out_dir=f"{scratch}/out", max_files_per_trigger=1)
+    assert _same(got, jobs.capacity_plan(spark, odd))

@@ -22,7 +22,7 @@ from capacity_engine.plans.ingest import HIDDEN, task_tables, timesheet_tables
 from capacity_engine.plans.landing import Landing
 from capacity_engine.sources import scans
 from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
-from capacity_engine.sources.store import LandingStore, VersionedStore
+from capacity_engine.sources.store import LandingStore
 from capacity_engine.streaming.sources import StreamFolders, read_stream, run
 
 DEFAULT = PlanParams()
@@ -96,30 +96,79 @@ def current_sheets_and_entries(spark: SparkSession, store: LandingStore) -> tupl
     return sheets, entries
 
 
-def estimates_from_store(spark: SparkSession, store: LandingStore) -> dict[str, DataFrame]:
+def estimates_from_store(spark: SparkSession, store: LandingStore,
+                         pairs: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Client-level and user-task estimates from a timesheet store.
+
+    With ``pairs`` (user_name, task_name), only those estimates are computed:
+    entries are first cut to the pairs' task names, then to the pairs.
+    """
     sheets, entries = current_sheets_and_entries(spark, store)
+    if pairs is not None:
+        entries = entries.join(pairs.select("task_name").distinct(), "task_name", "left_semi")
     named = est.name_time_entries(entries, est.timesheet_owners(sheets))
+    if pairs is not None:
+        named = named.join(pairs, ["user_name", "task_name"], "left_semi")
     client = est.effort_estimates(est.daily_task_hours(named))
     return {"client_estimates": client, "user_task_estimates": est.user_task_estimates(client)}
 
 
+def _touched_pairs(spark: SparkSession, store: LandingStore, request_keys: DataFrame,
+                   sheet_keys: DataFrame) -> DataFrame:
+    """(user_name, task_name) of entries a batch can move: entries of the batch's request
+    keys, and entries whose timesheet key is owned by a sheet of those requests."""
+    sheets, entries = current_sheets_and_entries(spark, store)
+    # Sheets of the batch's requests as stored now, besides the batch's own:
+    # a sheet dropped by a new landing changes the owner of entries elsewhere.
+    keys = sheet_keys.unionByName(
+        sheets.join(request_keys, "request_key", "left_semi").select("timesheet_key")).distinct()
+    mine = entries.join(request_keys, "request_key", "left_semi")
+    owned = entries.join(keys.withColumnRenamed("timesheet_key", "time_sheet_key"),
+                         "time_sheet_key", "left_semi")
+    named = est.name_time_entries(mine.unionByName(owned), est.timesheet_owners(sheets))
+    return named.where(F.col("user_name").isNotNull() & F.col("task_name").isNotNull()) \
+        .select("user_name", "task_name").distinct()
+
+
 def estimates_stream(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep client-level and user-task estimates current as timesheet landings arrive."""
+    """Keep client-level and user-task estimates current as timesheet landings arrive.
+
+    The first batch computes every estimate. Later batches recompute only the
+    (user, task name) pairs the batch can move, as they stood before and
+    after its rows were merged. Both estimate tables are landing logs keyed
+    by the pair, with the batch as landing time.
+    """
     folders = StreamFolders.under(spark, out_dir, "estimates_stream")
     store, merge = _upsert_timesheets(spark, folders.output)
-    client_store = VersionedStore(spark, f"{folders.output}/client_estimates")
-    user_store = VersionedStore(spark, f"{folders.output}/user_task_estimates")
+    client_log = LandingStore(spark, f"{folders.output}/client_estimates")
+    user_log = LandingStore(spark, f"{folders.output}/user_task_estimates")
+    pair_key = F.to_json(F.struct("user_name", "task_name"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        first = user_log.landing_ids().isEmpty()
+        request_keys = batch.select("request_key").distinct()
+        sheet_keys = batch.select("timesheet_key").distinct()
+        before = None if first else _touched_pairs(spark, store, request_keys, sheet_keys) \
+            .checkpoint(eager=True)
         merge(batch, batch_id)
-        tables = estimates_from_store(spark, store)
-        client_store.write(tables["client_estimates"])
-        user_store.write(tables["user_task_estimates"])
+        pairs = None
+        if not first:
+            pairs = before.unionByName(_touched_pairs(spark, store, request_keys, sheet_keys)).distinct() \
+                .checkpoint(eager=True)
+        tables = estimates_from_store(spark, store, pairs)
+        refreshed_at = F.timestamp_micros(F.lit(batch_id)).cast("timestamp_ntz")
+        keys = (tables["user_task_estimates"] if first else pairs).select(
+            pair_key.alias("_landing_key"), refreshed_at.alias("_fetched_at"))
+        for log, name in ((client_log, "client_estimates"), (user_log, "user_task_estimates")):
+            rows = tables[name].withColumn("_landing_key", pair_key).withColumn("_fetched_at", refreshed_at)
+            log.ingest({name: rows}, keys, write_id=_batch_id(batch_id), skip_known=False)
+            _maybe_compact(log, {name: rows}, batch_id)
 
     source = read_stream(spark, landing_dir, "timesheets", max_files_per_trigger)
     run(source.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint))
-    return user_store.read(estimates_from_store(spark, store)["user_task_estimates"].schema)
+    schema = _with_hidden(estimates_from_store(spark, store)["user_task_estimates"])
+    return user_log.current("user_task_estimates", schema)
 
 
 def capacity_plan_stream(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT,

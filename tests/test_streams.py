@@ -106,3 +106,31 @@ def test_plan_stream_resumes_from_checkpoint(spark, odd, scratch):
     replay_folder(spark, odd, "task_status", "fetched_at", 4, src)
     got = landings.capacity_plan_stream(spark, src, out_dir=f"{scratch}/out", max_files_per_trigger=1)
     assert _same(got, jobs.capacity_plan(spark, odd))
+
+
+def test_estimates_stream_follows_an_owner_dropped_by_a_later_landing(spark, scratch):
+    # Invented landings: e1 owns sheet s1, whose entries are filed under e2's request;
+    # e1's later landing no longer lists s1, so those hours lose their owner.
+    import datetime as dt
+
+    from landing import T0, entry, write_landing
+
+    first = [
+        {"timesheet_key": "s1", "request_key": "e1", "fetched_at": T0, "user_name": "ann",
+         "week_start": "2024-01-01", "sheet_status": "Approved", "time_entries": []},
+        {"timesheet_key": "s2", "request_key": "e2", "fetched_at": T0, "user_name": "bo",
+         "week_start": "2024-01-01", "sheet_status": "Approved",
+         "time_entries": [entry("s1", "Design", "A", "2024-01-02", "K", 3.0),
+                          entry("s2", "Copy", "A", "2024-01-02", "K", 1.0)]},
+    ]
+    later = [{"timesheet_key": "s9", "request_key": "e1", "fetched_at": T0 + dt.timedelta(days=1),
+              "user_name": "ann", "week_start": "2024-01-08", "sheet_status": "Approved", "time_entries": []}]
+    a = write_landing(spark, f"{scratch}/a", timesheets=first)
+    b = write_landing(spark, f"{scratch}/b", timesheets=later)
+    src = f"{scratch}/in/timesheets.parquet"
+    os.makedirs(src)
+    for i, folder in enumerate((a, b)):
+        part = [f for f in os.listdir(f"{folder}/timesheets.parquet") if f.endswith(".parquet")][0]
+        os.rename(f"{folder}/timesheets.parquet/{part}", f"{src}/part-{i:03d}.parquet")
+    got = landings.estimates_stream(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=1)
+    assert {(r.user_name, r.task_name): r.estimate for r in got.collect()} == {("bo", "Copy"): 1.0}

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capacity_engine.llm.arrays import SpanHash, rows_of, slices, utf8, words
+from capacity_engine.llm.arrays import SpanHash, gather, rows_of, slices, utf8, words
 
 SLICE_BYTES = 4 << 20
 MAX_WINDOWS = 128  # in a piece; periodic text would otherwise give pieces without a bound
@@ -75,12 +75,6 @@ def cut_pieces(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: int):
     return least[first], hashes.of(start, start + count + window - 1), start, count
 
 
-def gather(symbols: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The spans' symbols, end to end."""
-    ends = np.cumsum(length)
-    return symbols[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)]
-
-
 def later_copies(code: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Which entries have their code in a document with a smaller id."""
     if not len(code):

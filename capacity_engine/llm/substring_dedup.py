@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_engine.llm.arrays import SpanHash, runs, slices, words
-from capacity_engine.llm.repeats import SLICE_BYTES, gather, removed_symbols, repeated_windows, word_symbols
+from capacity_engine.llm.arrays import SpanHash, gather, runs, slices, words
+from capacity_engine.llm.repeats import SLICE_BYTES, removed_symbols, repeated_windows, word_symbols
 
 WINDOW = 50  # words
 GRAM = 8  # words that lead copies of a window to the same task

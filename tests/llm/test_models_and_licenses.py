@@ -1,0 +1,76 @@
+import random
+
+import numpy as np
+import pyarrow as pa
+
+from capacity_engine.llm import language_id, quality
+from capacity_engine.llm.language_id import held_out, identify_language
+from capacity_engine.llm.licenses import TEMPLATES, scan_licenses
+from capacity_engine.llm.quality import score_quality
+
+
+def test_languages_of_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    found = identify_language(docs, docs.where(~held_out())).join(docs, "doc_id").where(held_out()).toPandas()
+    assert len(found) > 150 and (found["lang"] == found["lang_pred"]).mean() > 0.97
+    assert found["accepted"].mean() > 0.99
+
+
+def test_models_are_distributions():
+    texts = ["abab cab", "bac abba", "xyzzy zyx", "zzy xyx"]
+    models = language_id.fit(texts, ["one", "one", "two", "two"])
+    letters = sorted(set("".join(texts)) | {"?"})
+    for context in ("ab", "zz", "", "?a"):
+        # Chances of the next letter, with all letters never seen as one, add up to one.
+        total = np.zeros(2)
+        for letter in letters:
+            longer, size = models.entropy(pa.array([context + letter]))
+            shorter, before = models.entropy(pa.array([context]))
+            if size[0] > before[0]:
+                total += np.exp(shorter[0] * before[0] - longer[0] * size[0])
+        assert (total < 1.3).all() and (total > 0.7).all()
+
+
+def test_odd_texts_have_a_language(spark):
+    schema = "doc_id long, text string, lang string, score int"
+    rows = [(1, "el perro come", "es", 1), (2, "the dog eats", "en", 1), (3, None, "en", 1), (4, " 12 !", None, 1), (4, "", "en", 1)]
+    docs = spark.createDataFrame(rows, schema)
+    got = identify_language(docs, docs).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in got)[2:] == [(3, "und"), (4, "und"), (4, "und")]
+    assert all(0 <= r.score <= 1 for r in got)
+    assert {r.lang_pred for r in identify_language(docs, docs.where("lang IS NULL")).collect()} == {"und"}
+    assert identify_language(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_quality_of_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
+    found = score_quality(docs, docs.join(labels.where(~held_out()), "doc_id")).join(labels, "doc_id").where(held_out()).toPandas()
+    good, bad = (found["score"][found["quality"] == k].to_numpy() for k in (1, 0))
+    assert (good[:, None] > bad).mean() > 0.95
+    odd = spark.createDataFrame([(None, None), (1, ""), (1, "\n"), (2, "x")], "doc_id long, text string")
+    assert all(0 <= r.score <= 1 for r in score_quality(odd, odd.selectExpr("doc_id", "text", "cast(null AS int) quality")).collect())
+
+
+def test_pairs_are_summed_in_linear_time():
+    rng = np.random.default_rng(1)
+    machine = quality.Machine(rng.normal(size=30), rng.normal(size=(30, 4)))
+    index, value = rng.integers(0, 30, 9), rng.normal(size=9)
+    expected = machine.weights[index] @ value + sum(
+        machine.factors[index[a]] @ machine.factors[index[b]] * value[a] * value[b] for a in range(9) for b in range(a))
+    assert np.isclose(machine.sums(np.array([0, 9]), index, value)[0][0], expected)
+
+
+def test_notices_are_found_where_they_stand(spark):
+    """Made-up texts with a notice as a line, a paragraph, and the whole text."""
+    rng = random.Random(1)
+    filler = " ".join(rng.choices(["été", "la", "tor", "under", "the"], k=300))
+    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 500)
+    rows = [(1, f"{filler}\nreleased under the MIT  license\n{filler}"), (2, f"{filler}\n\n{mit}\n\n{filler}"), (3, mit.replace("Software", "software")),
+            (4, filler), (5, None), (6, ""), (7, "This file is licensed under something else entirely, version 3.")]
+    docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, licenses string")
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    assert {d: {x.license for x in found} for d, found in got.items()} == {1: {"MIT"}, 2: {"MIT"}, 3: {"MIT"}, 4: set(), 5: set(), 6: set(), 7: set()}
+    place = got[1][0]
+    assert rows[0][1].encode()[place.start:place.end] == b"released under the MIT  license" and place.dice == 1
+    assert scan_licenses(docs.limit(0)).count() == 0

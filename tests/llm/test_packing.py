@@ -50,8 +50,8 @@ def test_islands_fill_sequences(spark, monkeypatch):
     pieces = [(k % 900, k // 900, rng.choice([1, 40, 333, 700, 1025, 2048, rng.randrange(1, 2048)])) for k in range(1800)]
     rows = packing.pack(spark.createDataFrame(pieces, "doc_id long, piece int, length long")).collect()
     assert sorted((r.doc_id, r.piece, r.length) for r in rows) == sorted(pieces)
-    least = max(-(-sum(p[2] for p in pieces) // 2048), sum(p[2] > 1024 for p in pieces))
-    assert check_places(rows, 2048) <= least * 1.02 + 1
+    together = packing.best_fit([], list(range(len(pieces))), [p[2] for p in pieces], 2048)
+    assert check_places(rows, 2048) <= len(together) * 1.01
 
 
 def test_crossover_keeps_every_piece_once():

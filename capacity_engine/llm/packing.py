@@ -224,7 +224,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         last = islands == 1 or epoch == 3
         kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in left.schema)
         number = F.pmod(F.xxhash64("doc_id", "piece", F.lit(epoch)), F.lit(islands))
-        packed = left.withColumn("island", number).groupBy("island").applyInPandas(
+        # An island takes long for its few bytes, so Spark must not merge partitions by their size.
+        packed = left.withColumn("island", number).repartition(islands, "island").groupBy("island").applyInPandas(
             island_packer(capacity, islands, first, last), f"{kinds}, sequence_id long, offset long").checkpoint()
         settled.append(packed.where("sequence_id >= 0").select(*columns, "sequence_id", "offset"))
         left = packed.where("sequence_id < 0").select(*columns, "elites")

@@ -116,7 +116,9 @@ def capacity_plan(recent: DataFrame, tasks: DataFrame, status: DataFrame, users:
     so a project whose tasks are all client tasks disappears from the plan.
     ``carry`` names columns of ``recent`` kept on every plan row.
     """
-    kept = exclude_client_tasks(tasks, client_pattern)
+    # Landings of years build up; only recent projects' tasks go through the joins.
+    listed = recent.select("project_number").distinct()
+    kept = exclude_client_tasks(tasks, client_pattern).join(listed, "project_number", "left_semi")
     assigned = attach_estimates(task_assignments(kept, status, users), estimates)
     matched = assigned.join(recent.select("project_number", *carry), "project_number", "inner")
     empty = _without_tasks(recent, tasks).select("project_number", *carry)

@@ -93,8 +93,9 @@ def unknown_entry_projects(entries: DataFrame, report: DataFrame) -> DataFrame:
     logged = entries.where(F.col("project_number").isNotNull()).select(
         normalize_project_number("project_number").alias("project_number"), "actual_hours")
     known = report.where(F.col("project_number").isNotNull()).select("project_number").distinct()
-    return logged.join(known, "project_number", "left_anti").groupBy("project_number").agg(
-        F.count(F.lit(1)).alias("n_entries"), _hours_or_zero().alias("hours"))
+    # Summed first: one project can hold much of the logged time.
+    totals = logged.groupBy("project_number").agg(F.count(F.lit(1)).alias("n_entries"), _hours_or_zero().alias("hours"))
+    return totals.join(known, "project_number", "left_anti")
 
 
 # (table, column) of every raw timestamp text the plan parses.

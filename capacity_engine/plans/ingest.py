@@ -1,7 +1,7 @@
 """Ingest jobs: landed API tables into flat typed tables, upserted per landing.
 
 Each job reads one landed table with its declared schema, flattens the
-payloads and appends the landings it has not stored before to a
+payloads and appends the rows it has not stored before to a
 :class:`LandingStore` under ``out_dir``. The returned DataFrame is the main
 table as stored: for every landing key, the rows of its latest landing. A
 later landing of a key replaces all its earlier rows in every table of the

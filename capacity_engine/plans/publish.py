@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from capacity_engine.functions import (
     ntz_literal, parse_wall_clock, period_label, planning_period_end, planning_period_start,
 )
+from capacity_engine.operators import estimates as est
 from capacity_engine.operators import planning
 from capacity_engine.params import PlanParams
 from capacity_engine.plans import jobs
@@ -89,6 +90,32 @@ def publish_report_tables(spark: SparkSession, landing_dir: str, params: PlanPar
                      .select(F.lit("UNASSIGNED").alias("table_name"), "n_rows"))
 
 
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the current version of a table and read them back."""
+    store = VersionedStore(spark, path)
+    store.write(rows)
+    return store.read(rows.schema)
+
+
+def effort_estimates(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the client-level and the user and task estimates; returns the client-level ones."""
+    root = _out(spark, out_dir, "estimates")
+    client = _stored(spark, jobs.effort_estimates(spark, landing_dir), f"{root}/client_estimates")
+    _stored(spark, est.user_task_estimates(client), f"{root}/user_task_estimates")
+    return client
+
+
+def payload_rejects(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the requests and records that the plan cannot use; returns them."""
+    return _stored(spark, jobs.payload_rejects(spark, landing_dir), f"{_out(spark, out_dir, 'rejects')}/payload_rejects")
+
+
+def resume_landing(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT,
+                   out_dir: str | None = None) -> DataFrame:
+    """Store the list of requests that a restarted landing run has to make; returns it."""
+    return _stored(spark, jobs.resume_landing(spark, landing_dir, params), f"{_out(spark, out_dir, 'resume')}/pending_requests")
+
+
 def _snapshot(spark: SparkSession, plan: DataFrame, label: str, root: str) -> DataFrame:
     store = VersionedStore(spark, f"{root}/snapshots", partition_column="period_label")
     rows = plan.select(F.lit(label).alias("period_label"), *plan.columns)

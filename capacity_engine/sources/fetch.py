@@ -62,6 +62,10 @@ class HttpTransport:
             return err.code, err.reason, err.read().decode("utf-8", "replace")
 
 
+# Pause after each call, so that a run stays below the API's quota by default.
+DELAY_SECONDS = 2.8
+
+
 def ship_by_value(obj) -> None:
     """Send the code of ``obj``'s module to the Python workers with the task.
 
@@ -77,8 +81,11 @@ def ship_by_value(obj) -> None:
 
 
 def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8,
-                 delay_seconds: float = 0.0) -> DataFrame:
-    """One call per request row; returns the request columns plus the response fields."""
+                 delay_seconds: float = DELAY_SECONDS) -> DataFrame:
+    """One call per request row; returns the request columns plus the response fields.
+
+    Each of ``parallelism`` tasks waits ``delay_seconds`` after a call.
+    """
     in_fields = [f for f in requests.schema.fields if f.name not in {f2.name for f2 in RESPONSE_FIELDS}]
     out_schema = StructType(in_fields + RESPONSE_FIELDS)
     names = [f.name for f in in_fields]
@@ -110,7 +117,7 @@ def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8
 
 def fetch_with_retries(spark: SparkSession, requests: DataFrame, transport: Transport,
                        out_dir: str | None = None, max_rounds: int = 3, parallelism: int = 8,
-                       delay_seconds: float = 0.0) -> DataFrame:
+                       delay_seconds: float = DELAY_SECONDS) -> DataFrame:
     """Fetch, then re-fetch failed or timed-out requests, up to ``max_rounds`` rounds.
 
     Every round is landed as ``<out_dir>/round=<n>`` and read back before the

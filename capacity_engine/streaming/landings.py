@@ -149,8 +149,10 @@ def estimates_stream(spark: SparkSession, landing_dir: str, out_dir: str | None
         first = user_log.landing_ids().isEmpty()
         request_keys = batch.select("request_key").distinct()
         sheet_keys = batch.select("timesheet_key").distinct()
-        before = None if first else _touched_pairs(spark, store, request_keys, sheet_keys) \
-            .checkpoint(eager=True)
+        # Written under the batch's id before the merge: a batch that is repeated after a
+        # stop sees the merged state, and would miss estimates that must go.
+        before = None if first else store.once(
+            f"touched/{_batch_id(batch_id)}", lambda: _touched_pairs(spark, store, request_keys, sheet_keys))
         merge(batch, batch_id)
         pairs = None
         if not first:

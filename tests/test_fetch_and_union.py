@@ -24,7 +24,7 @@ def _requests(spark):
 
 
 def test_failures_become_rows(spark):
-    got = {r.request_key: (r.status_code, r.reason) for r in fetch_by_key(_requests(spark), flaky, 4).collect()}
+    got = {r.request_key: (r.status_code, r.reason) for r in fetch_by_key(_requests(spark), flaky, 4, delay_seconds=0).collect()}
     assert len(got) == 21
     assert got["7"] == (503, "Service Unavailable")
     assert got["boom"][0] is None and "ConnectionError" in got["boom"][1]
@@ -32,7 +32,7 @@ def test_failures_become_rows(spark):
 
 
 def test_retries_refetch_only_failures(spark, scratch):
-    out = fetch_with_retries(spark, _requests(spark), flaky, scratch, max_rounds=3, parallelism=4)
+    out = fetch_with_retries(spark, _requests(spark), flaky, scratch, max_rounds=3, parallelism=4, delay_seconds=0)
     per_round = {r.attempt: r.n for r in out.groupBy("attempt").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per_round == {0: 21, 1: 3, 2: 1}
     final = out.groupBy("request_key").agg(F.max_by("status_code", "attempt").alias("s"))
@@ -46,3 +46,8 @@ def test_union_batches_fills_missing_columns(spark):
     assert len(rows) == 3
     assert Counter((r.key, r.name, r.n) for r in rows) == Counter(
         {("k1", None, 1): 2, ("k1", "x", 1): 1})
+
+
+def test_calls_are_spaced_by_the_delay(spark):
+    times = sorted(r.fetched_at for r in fetch_by_key(_requests(spark).limit(3), flaky, 1, delay_seconds=0.2).collect())
+    assert all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))

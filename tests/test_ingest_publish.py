@@ -1,6 +1,7 @@
 """Ingest upserts and published tables: reruns, restarts, replacement of one period."""
 
 import datetime as dt
+import pathlib
 
 from capacity_engine.params import PlanParams
 from capacity_engine.plans import ingest, jobs, publish
@@ -101,3 +102,30 @@ def test_backfill_dates_equal_single_runs(spark, data_root):
 def test_landed_schema_is_declared(spark, data_root):
     df = read_landed(spark, f"{data_root}/sf0.001", "timesheets")
     assert df.schema == LANDED_SCHEMAS["timesheets"]
+
+
+def test_partly_stored_landings_are_completed(spark, data_root, scratch):
+    odd = f"{data_root}/odd"
+    for job, table in [(ingest.ingest_timesheets, "timesheets"), (ingest.ingest_project_tasks, "project_tasks"),
+                       (ingest.ingest_task_status, "task_status"), (ingest.ingest_employees, "employees"),
+                       (ingest.ingest_project_report, "project_report")]:
+        rows = read_landed(spark, odd, table)
+        half = f"{scratch}/half-{table}"
+        rows.where("pmod(hash(*), 2) = 0").write.parquet(f"{half}/{table}.parquet")
+        out, whole = f"{scratch}/out-{table}", f"{scratch}/whole-{table}"
+        job(spark, half, out)
+        assert _same(job(spark, odd, whole), job(spark, odd, out))
+        for name in (p.name for p in pathlib.Path(whole).iterdir() if not p.name.startswith("_")):
+            stored = [spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/{name}") for folder in (whole, out)]
+            assert _same(*stored)
+
+
+def test_jobs_store_what_they_return(spark, data_root, scratch):
+    odd = f"{data_root}/odd"
+    for job, rows, tables in [(publish.effort_estimates, jobs.effort_estimates, ["client_estimates", "user_task_estimates"]),
+                              (publish.payload_rejects, jobs.payload_rejects, ["payload_rejects"]),
+                              (publish.resume_landing, jobs.resume_landing, ["pending_requests"])]:
+        assert _same(job(spark, odd, out_dir=scratch), rows(spark, odd))
+        for table in tables:
+            want = getattr(jobs, table, rows)(spark, odd)
+            assert _same(VersionedStore(spark, f"{scratch}/{table}").read(want.schema), want)

@@ -134,3 +134,25 @@ def test_estimates_stream_follows_an_owner_dropped_by_a_later_landing(spark, scr
         os.rename(f"{folder}/timesheets.parquet/{part}", f"{src}/part-{i:03d}.parquet")
     got = landings.estimates_stream(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=1)
     assert {(r.user_name, r.task_name): r.estimate for r in got.collect()} == {("bo", "Copy"): 1.0}
+
+
+def test_estimates_stream_survives_a_stop_after_the_merge(spark, odd, scratch, monkeypatch):
+    from capacity_engine.sources.store import LandingStore
+
+    src = f"{scratch}/in"
+    replay_folder(spark, odd, "timesheets", "fetched_at", 3, src, first=2)
+    landings.estimates_stream(spark, src, f"{scratch}/est", max_files_per_trigger=2)
+    replay_folder(spark, odd, "timesheets", "fetched_at", 3, src)
+    ingest = LandingStore.ingest
+
+    def stop(self, derived, *args, **kwargs):
+        if "client_estimates" in derived:
+            raise RuntimeError("stopped")
+        return ingest(self, derived, *args, **kwargs)
+
+    monkeypatch.setattr(LandingStore, "ingest", stop)
+    with pytest.raises(Exception, match="stopped"):
+        landings.estimates_stream(spark, src, f"{scratch}/est", max_files_per_trigger=2)
+    monkeypatch.undo()
+    got = landings.estimates_stream(spark, src, f"{scratch}/est", max_files_per_trigger=2)
+    assert _same(got, jobs.user_task_estimates(spark, odd))

@@ -28,7 +28,7 @@ from capacity_engine.llm.arrays import SPACE, SpanHash, gather, slices, utf8
 # How texts are split before merging; contractions, then letters, digits and signs
 # with at most one space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 LONG_WORD = 200  # bytes
 WORDS_AT_ONCE = 32_768  # in a query, whose steps slow down once its tables leave the processor's cache
 KNOWN_BYTES = 200 << 20  # of encoded parts a worker keeps before it starts anew
@@ -100,7 +100,7 @@ class WordEncoder:
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         pairs = [(ranks[t[:k]] * 65536 + ranks[t[k:]], rank) for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         for name, columns, kinds in (("merges", zip(*pairs), ("pair", "rank")),
                                      ("vocabulary", ((t.hex() for t in ranks), ranks.values()), ("hex", "id"))):
             self.con.register("given", pa.table(dict(zip(kinds, map(pa.array, map(list, columns))))))

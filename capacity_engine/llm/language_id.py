@@ -21,7 +21,7 @@ from capacity_engine.llm.arrays import SpanHash, mix, slices
 
 ORDER = 4
 DISCOUNT = 0.75
-SAMPLE_ROWS = 6_000  # labelled texts that the models learn from, about
+SAMPLE_ROWS = 1_000  # labelled texts that the models learn from, about; the driver holds them
 SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
 

@@ -21,7 +21,7 @@ from capacity_engine.llm.language_id import held_out, labelled_sample
 
 WORDS = 1 << 14  # hashed words
 FACTORS = 8
-SAMPLE_ROWS = 10_000  # labelled texts to learn from, about
+SAMPLE_ROWS = 3_000  # labelled texts to learn from, about; the driver holds them
 EPOCHS = 30
 BATCH = 256
 GOOD = 0.3  # least score of a text that counts as good
@@ -99,7 +99,9 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> Machine:
     size = WORDS + N_FIGURES
     machine = Machine(np.zeros(size), rng.normal(0, 0.05, (size, FACTORS)))
     steps = np.full(size, 1e-6), np.full((size, FACTORS), 1e-6)
-    bounds, index, value = features(pa.array(texts, pa.string()))
+    parts = [features(pa.array(texts[k:k + BATCH], pa.string())) for k in range(0, len(texts), BATCH)]
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[0]) for part in parts]))])
+    index, value = (np.concatenate([part[k] for part in parts]) for k in (1, 2))
     for epoch in range(EPOCHS):
         order = rng.permutation(len(texts))
         for rows in (order[k:k + BATCH] for k in range(0, len(order), BATCH)):

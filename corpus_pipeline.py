@@ -28,8 +28,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    """One document of each group of equal texts, and one row for each id: that with the longest text."""
+    kept = docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    longest = F.max(F.struct(F.char_length("text").alias("size"), *COLUMNS[1:])).alias("row")
+    return kept.groupBy("doc_id").agg(longest).select("doc_id", "row.*").select(COLUMNS)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

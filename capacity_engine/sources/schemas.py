@@ -66,6 +66,20 @@ LANDED_SCHEMAS: dict[str, StructType] = {
         StructField("ts", TimestampNTZType(), True),
         StructField("logged_at", TimestampNTZType(), True),
     ]),
+    "staff_calendar": StructType(
+        [StructField("calendar_id", LongType(), True)]
+        + _s("employee_key", "user_name")
+        + [StructField("day", TimestampNTZType(), True),
+           StructField("scheduled_hours", DoubleType(), True),
+           StructField("absent_hours", DoubleType(), True)]
+    ),
+    "api_responses": StructType(
+        [StructField("response_id", LongType(), True)]
+        + _s("endpoint", "request_key")
+        + [StructField("fetched_at", TimestampNTZType(), True),
+           StructField("status_code", IntegerType(), True)]
+        + _s("body")
+    ),
 }
 
 # The key a landing replaces: a later fetched_at for the same key supersedes

@@ -12,13 +12,16 @@ stopped part-way is completed by the next run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_engine.session import checkpoint_root, fresh_folder
 from capacity_engine.sources import scans
 from capacity_engine.sources.landed import read_landed
-from capacity_engine.sources.schemas import LANDING_KEYS
+from capacity_engine.sources.payloads import ENDPOINTS, parse_payloads, unusable_responses
+from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
 from capacity_engine.sources.store import LandingStore
 
 HIDDEN = ("_landing_key", "_fetched_at")
@@ -96,3 +99,31 @@ def ingest_project_report(spark: SparkSession, landing_dir: str, out_dir: str |
         "quarantine": typed.where(~usable).withColumn("reject_reason", reason),
     }
     return _ingest(spark, landing_dir, "project_report", out_dir, derived, tagged, "projects")
+
+
+def land_responses(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw API responses into the five landed tables; unusable ones are quarantined with a reason.
+
+    Returns one row per landed row: its table, landing key, time, first column and
+    number of nested records.
+    """
+    checkpoint_root(spark)
+    responses = read_landed(spark, landing_dir, "api_responses")
+    derived = {}
+    for endpoint, (table, _) in ENDPOINTS.items():
+        derived[table] = parse_payloads(responses, endpoint).withColumn("_landing_key", F.col(LANDING_KEYS[table]))
+    derived["quarantine"] = unusable_responses(responses).withColumn("_landing_key", F.col("request_key"))
+    derived = {table: rows.withColumn("_fetched_at", F.col("fetched_at")) for table, rows in derived.items()}
+    store = LandingStore(spark, out_dir or fresh_folder(spark, "land_responses"))
+    ids = responses.select(F.col("request_key").alias("_landing_key"), F.col("fetched_at").alias("_fetched_at"))
+    store.ingest(derived, ids)
+
+    landed = []
+    for table, _ in ENDPOINTS.values():
+        schema = LANDED_SCHEMAS[table]
+        nested = [f.name for f in schema.fields if f.dataType.typeName() == "array"]
+        n_nested = F.coalesce(F.when(F.col(nested[0]).isNotNull(), F.size(nested[0])), F.lit(0)) if nested else F.lit(None)
+        landed.append(store.rows(table, derived[table].schema).select(
+            F.lit(table).alias("table_name"), F.col(LANDING_KEYS[table]).alias("landing_key"), "fetched_at",
+            F.col(schema.fields[0].name).cast("string").alias("record_key"), n_nested.cast("int").alias("n_nested")))
+    return reduce(DataFrame.unionAll, landed)

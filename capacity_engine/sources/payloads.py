@@ -1,105 +1,91 @@
 """Decoding API response bodies into landed-table rows.
 
-A successful response body is a JSON document ``{"data": {<collection>:
-[records]}}``. Decoding keeps status-200 responses of one endpoint, parses the
-body with a declared schema (``from_json``: a field missing from a record is
-null, a malformed body yields no records) and returns one row per record,
-stamped with the response's ``request_key`` and ``fetched_at``, in the column
-names and types of the landed table.
+A successful response body is one JSON object ``{"data": {<collection>: [records]}}``.
+Each record gives one row of the endpoint's landed table. A column takes the record's
+field of the same name, whatever its case and underscores; a missing field is null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from capacity_engine.sources.schemas import LANDED_SCHEMAS, TIME_ENTRY
+from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
 
+# Per endpoint: the landed table, and the collection under "data".
+ENDPOINTS: dict[str, tuple[str, str]] = {
+    "employees": ("employees", "employee"),
+    "time": ("timesheets", "timesheet"),
+    "report": ("project_report", "report"),
+    "project": ("project_tasks", "tasks"),
+    "tasks": ("task_status", "task"),
+}
+# Columns whose field has another name.
+FIELDS = {"task_users": "taskuser"}
+# Put behind a body before parsing: the parser stops after one value, and would not see what follows it.
+END = "end of body"
 
-def _record(*fields: tuple[str, object]) -> StructType:
-    return StructType([StructField(name, typ, True) for name, typ in fields])
 
+def with_records(responses: DataFrame) -> DataFrame:
+    """``responses`` with their ``records``; null for a response that is not usable."""
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END}"]')))
+    records = F.coalesce(*[
+        F.when(F.col("endpoint") == endpoint, F.try_variant_get("json", f"$[0].data.{collection}", "array<variant>"))
+        for endpoint, (_, collection) in ENDPOINTS.items()])
+    usable = (F.col("status_code") == 200) & (F.try_variant_get("json", "$[1]", "string") == END)
+    return responses.withColumn("json", whole).withColumn("records", F.when(usable, records)).drop("json")
 
-S = StringType()
-TASK_USER_PAYLOAD = _record(("taskKey", S), ("userName", S))
 
-# Per endpoint: the landed table, the collection under "data" and the record
-# schema (API field names).
-ENDPOINTS: dict[str, tuple[str, str, StructType]] = {
-    "employees": ("employees", "employee", _record(("employeeKey", S))),
-    "time": ("timesheets", "timesheet",
-             _record(("TimeSheetKey", S), ("UserName", S), ("WeekStart", S), ("SheetStatus", S),
-                     ("TimeEntries", ArrayType(TIME_ENTRY)))),
-    "report": ("project_report", "report",
-               _record(("report_pos", S), ("project_Number", S), ("first_Task_Start_Date", S),
-                       ("projectName", S), ("clientName", S))),
-    "project": ("project_tasks", "tasks",
-                _record(("taskKey", S), ("projectNumber", S), ("taskName", S), ("planStart", S),
-                        ("planComplete", S), ("actStart", S), ("taskUser", ArrayType(TASK_USER_PAYLOAD)))),
-    "tasks": ("task_status", "task", _record(("taskKey", S), ("actComplete", S))),
-}
+def _text(value: Column) -> Column:
+    """A value as text; numbers without an exponent."""
+    number = F.try_variant_get(value, "$", "decimal(38,10)").cast("string")
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(F.schema_of_variant(value).isin("DOUBLE", "FLOAT"),
+                  F.coalesce(F.regexp_replace(number, r"\.?0+$", ""), text)).otherwise(text)
 
-# Landed column <- API field of the record, per endpoint.
-FIELD_OF: dict[str, dict[str, str]] = {
-    "employees": {"employee_key": "employeeKey"},
-    "time": {"timesheet_key": "TimeSheetKey", "user_name": "UserName", "week_start": "WeekStart",
-             "sheet_status": "SheetStatus", "time_entries": "TimeEntries"},
-    "report": {"report_pos": "report_pos", "project_number": "project_Number",
-               "first_task_start_date": "first_Task_Start_Date", "project_name": "projectName",
-               "client_name": "clientName"},
-    "project": {"task_key": "taskKey", "project_number": "projectNumber", "task_name": "taskName",
-                "plan_start": "planStart", "plan_complete": "planComplete", "act_start": "actStart"},
-    "tasks": {"task_key": "taskKey", "act_complete": "actComplete"},
-}
 
+def _typed(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return _text(value)
+    if isinstance(kind, ArrayType):
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda record: _struct(record, kind.elementType))
+    return F.try_variant_get(value, "$", kind.simpleString())
 
-def _landed_columns(endpoint: str) -> dict[str, Column]:
-    table = ENDPOINTS[endpoint][0]
-    cols = {landed: F.col(f"r.{api}") for landed, api in FIELD_OF[endpoint].items()}
-    key = "page_key" if table in ("employees", "project_report") else "request_key"
-    cols[key] = F.col("request_key")
-    if endpoint == "project":
-        cols["task_users"] = F.transform("r.taskUser", lambda u: F.struct(
-            u["taskKey"].alias("task_key"), u["userName"].alias("user_name")))
-    return cols
 
+def _field(record: Column, name: str, kind: DataType) -> Column:
+    wanted = FIELDS.get(name, name.replace("_", "").lower())
+    fields = F.map_entries(F.try_variant_get(record, "$", "map<string,variant>"))
+    same = F.filter(fields, lambda field: F.lower(F.replace(field["key"], F.lit("_"), F.lit(""))) == wanted)
+    return _typed(F.get(same, F.lit(0))["value"], kind)
 
-def envelope(endpoint: str) -> StructType:
-    _, collection, record = ENDPOINTS[endpoint]
-    return StructType([StructField("data", StructType([
-        StructField(collection, ArrayType(record, True), True)]), True)])
+
+def _struct(record: Column, kind: StructType) -> Column:
+    return F.struct(*[_field(record, f.name, f.dataType).alias(f.name) for f in kind.fields])
 
 
 def parse_payloads(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Records of the successful ``endpoint`` responses as rows of its landed table."""
-    table, collection, _ = ENDPOINTS[endpoint]
-    columns = _landed_columns(endpoint)
-    ok = responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200)
-                         & F.col("body").isNotNull())
-    records = ok.select("request_key", "fetched_at",
-                        F.explode(F.from_json("body", envelope(endpoint))["data"][collection]).alias("r"))
-    out = records.select(*[columns.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
-                           for f in LANDED_SCHEMAS[table].fields])
-    return out
-
-
-def build_bodies(landed: DataFrame, endpoint: str) -> DataFrame:
-    """Response rows whose bodies hold the given landed rows, one response per landing.
-
-    The inverse of :func:`parse_payloads`, used to replay landed tables as API output.
+    """Records of the usable ``endpoint`` responses as rows of its landed table.
+
+    A report record's position is the number that its page starts with plus its place
+    on the page.
     """
-    table, collection, _ = ENDPOINTS[endpoint]
-    inverse = {api: landed for landed, api in FIELD_OF[endpoint].items()}
-    fields = [F.col(src).cast("string").alias(api) if api == "report_pos" else F.col(src).alias(api)
-              for api, src in inverse.items()]
-    if endpoint == "project":
-        fields.append(F.transform("task_users", lambda u: F.struct(
-            u["task_key"].alias("taskKey"), u["user_name"].alias("userName"))).alias("taskUser"))
-    key = "page_key" if table in ("employees", "project_report") else "request_key"
-    grouped = landed.groupBy(F.col(key).alias("request_key"), "fetched_at").agg(
-        F.collect_list(F.struct(*fields)).alias("records"))
-    return grouped.select(
-        F.lit(endpoint).alias("endpoint"), "request_key", "fetched_at",
-        F.lit(200).alias("status_code"), F.lit("OK").alias("reason"),
-        F.to_json(F.struct(F.struct(F.col("records").alias(collection)).alias("data"))).alias("body"))
+    table, _ = ENDPOINTS[endpoint]
+    known = {
+        LANDING_KEYS[table]: F.col("request_key"),
+        "fetched_at": F.col("fetched_at"),
+        "report_pos": F.coalesce(F.col("request_key").try_cast("long"), F.lit(0)) + F.col("pos"),
+    }
+    records = with_records(responses.where(F.col("endpoint") == endpoint)).select(
+        "request_key", "fetched_at", F.posexplode("records").alias("pos", "record"))
+    return records.select(*[
+        (known[f.name] if f.name in known else _field(F.col("record"), f.name, f.dataType)).cast(f.dataType).alias(f.name)
+        for f in LANDED_SCHEMAS[table].fields])
+
+
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """Responses that give no rows because they failed or their body is not as expected, with the reason."""
+    reason = F.when(F.coalesce(F.col("status_code") != 200, F.lit(True)), "failed").when(
+        ~F.coalesce(F.col("endpoint").isin(*ENDPOINTS), F.lit(False)), "unknown_endpoint").otherwise("bad_body")
+    return with_records(responses).where("records IS NULL").select(
+        "response_id", "endpoint", "request_key", "fetched_at", "status_code", "body", reason.alias("reject_reason"))

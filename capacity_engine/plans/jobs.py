@@ -23,7 +23,7 @@ from capacity_engine.operators import model, planning, quality, quota, reporting
 from capacity_engine.params import PlanParams
 from capacity_engine.plans.landing import Landing
 from capacity_engine.sources import scans
-from capacity_engine.sources.landed import landed_as_of, read_landed
+from capacity_engine.sources.landed import landed_as_of, previous_rows, read_landed
 from capacity_engine.session import checkpoint_root
 from capacity_engine.sources.schemas import LANDING_KEYS
 
@@ -435,38 +435,19 @@ def estimate_drift(spark: SparkSession, landing_dir: str, before: datetime | Non
     return est.estimate_drift(previous, land.estimate_chain["user_task_estimates"])
 
 
-def _latest_landing_day(spark: SparkSession, landing_dir: str):
-    """Midnight of the latest landing day over the task, completion and timesheet landings."""
-    days = [read_landed(spark, landing_dir, t).agg(F.max("fetched_at").alias("m"))
-            for t in ("timesheets", "project_tasks", "task_status", "project_report")]
-    latest = days[0]
-    for d in days[1:]:
-        latest = latest.unionByName(d)
-    return latest.agg(F.max(F.to_date("m")).cast("timestamp_ntz")).first()[0]
+def plan_changes(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """Plan rows (without estimates) that the latest landing of each project added or removed.
 
-
-def plan_changes(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT,
-                 before: datetime | None = None) -> DataFrame:
-    """Plan rows (without estimates) the latest landing run added or removed, for the same as_of.
-
-    The previous plan is computed from the landings fetched before ``before``
-    (default: midnight of the latest landing day), the current one from all
-    landings.
+    Tasks and completions are compared with the landing before of the same project; a
+    project that landed once has no changes.
     """
-    cutoff = before or _latest_landing_day(spark, landing_dir)
     land = Landing(spark, landing_dir)
-    current = land.plan(params)
-    if cutoff is None:
-        return planning.plan_changes(current.limit(0), current)
-    at = ntz_literal(cutoff)
-
-    def as_of(table: str) -> DataFrame:
-        return landed_as_of(read_landed(spark, landing_dir, table), LANDING_KEYS[table], at)
-
-    previous = planning.capacity_plan(
-        planning.recent_projects(scans.scan_project_report(as_of("project_report")), params.as_of,
-                                 params.history_days),
-        scans.scan_project_tasks(as_of("project_tasks")), scans.scan_task_status(as_of("task_status")),
-        scans.scan_task_users(as_of("project_tasks")),
-        est.estimates_from_sheets(as_of("timesheets"))["user_task_estimates"], params.client_pattern)
-    return planning.plan_changes(previous, current)
+    tasks, status = (previous_rows(land.raw(t), LANDING_KEYS[t]) for t in ("project_tasks", "task_status"))
+    no_estimates = spark.createDataFrame([], "user_name string, task_name string, estimate double")
+
+    def plan(tasks: DataFrame, status: DataFrame) -> DataFrame:
+        return planning.capacity_plan(
+            land.recent(params), scans.scan_project_tasks(tasks), scans.scan_task_status(status),
+            scans.scan_task_users(tasks), no_estimates, params.client_pattern)
+
+    return planning.plan_changes(plan(tasks, status), plan(land.current("project_tasks"), land.current("task_status")))

@@ -1,4 +1,4 @@
--- Plan rows the latest landing run added or removed.
+-- Plan rows that the latest landing of each project added or removed.
 WITH
 cur_report AS (
   SELECT * FROM project_report QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY page_key)
@@ -38,56 +38,16 @@ assign AS (
   LEFT JOIN (SELECT project_number, task_key, user_name FROM users_scan WHERE task_key IS NOT NULL) u
     ON u.project_number = t.project_number AND u.task_key = t.task_key
 ),
-cur_sheets AS (
-  SELECT * FROM timesheets QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY request_key)
-),
-entries_raw AS (
-  SELECT timesheet_key, request_key, CAST(p.i - 1 AS INTEGER) AS entry_pos,
-    time_entries[p.i].timeSheetKey AS time_sheet_key, time_entries[p.i].projectFullName AS project_full_name,
-    time_entries[p.i].projectNumber AS project_number, time_entries[p.i].taskID AS task_id,
-    time_entries[p.i].workDate AS work_date, time_entries[p.i].serviceCode AS service_code,
-    time_entries[p.i].serviceDescription AS service_description, time_entries[p.i].taskName AS task_name,
-    time_entries[p.i].campaignName AS campaign_name, time_entries[p.i].clientName AS client_name,
-    time_entries[p.i].taskKey AS task_key, time_entries[p.i].actualHours AS actual_hours
-  FROM cur_sheets, LATERAL (SELECT unnest(range(1, len(time_entries) + 1)) AS i) p
-  WHERE time_entries IS NOT NULL
-),
-owners AS (
-  SELECT DISTINCT timesheet_key, user_name FROM cur_sheets
-),
-named AS (
-  SELECT e.time_sheet_key, o.user_name, e.project_full_name, e.project_number, e.task_id, e.work_date,
-    e.service_code, e.service_description, e.task_name, e.campaign_name, e.client_name, e.task_key, e.actual_hours
-  FROM entries_raw e LEFT JOIN owners o ON e.time_sheet_key = o.timesheet_key
-),
-daily AS (
-  SELECT project_full_name, project_number, task_id, work_date, user_name, service_code, service_description, task_name, campaign_name, client_name, task_key, coalesce(sum(actual_hours), 0.0) AS actual_hours FROM named WHERE project_full_name IS NOT NULL AND project_number IS NOT NULL AND task_id IS NOT NULL AND work_date IS NOT NULL AND user_name IS NOT NULL AND service_code IS NOT NULL AND service_description IS NOT NULL AND task_name IS NOT NULL AND campaign_name IS NOT NULL AND client_name IS NOT NULL AND task_key IS NOT NULL GROUP BY project_full_name, project_number, task_id, work_date, user_name, service_code, service_description, task_name, campaign_name, client_name, task_key
-),
-client_est AS (
-  SELECT user_name, task_name, client_name, avg(actual_hours) AS estimate FROM daily GROUP BY ALL
-),
-ute AS (
-  SELECT user_name, task_name, avg(estimate) AS estimate FROM client_est GROUP BY ALL
-),
 plan AS (
   SELECT r.project_number, a.task_key, a.task_name, a.plan_start, a.plan_complete, a.act_start,
-    a.act_complete, a.user_name, e.estimate
+    a.act_complete, a.user_name
   FROM recent r LEFT JOIN assign a ON a.project_number = r.project_number
-  LEFT JOIN ute e ON e.user_name = a.user_name AND e.task_name = a.task_name
   WHERE NOT coalesce(regexp_matches(a.task_name, '[Cc}]lient'), false)
 ),
-cur_report_before AS (
-  SELECT * FROM project_report WHERE fetched_at < (SELECT CAST(CAST(max(m) AS DATE) AS TIMESTAMP) FROM (SELECT max(fetched_at) AS m FROM timesheets UNION ALL SELECT max(fetched_at) FROM project_tasks UNION ALL SELECT max(fetched_at) FROM task_status UNION ALL SELECT max(fetched_at) FROM project_report)) QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY page_key)
-),
-report_scan_before AS (
-  SELECT report_pos, regexp_replace(project_number, '\.0+$', '') AS project_number, project_number AS raw_project_number,
-    CASE WHEN regexp_full_match(first_task_start_date, '(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?') THEN TRY_CAST(regexp_extract(first_task_start_date, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' || coalesce(nullif(regexp_extract(first_task_start_date, '^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)', 1), ''), '00:00:00') AS TIMESTAMP) END AS first_task_start_date, project_name, client_name FROM cur_report_before
-),
-recent_before AS (
-  SELECT report_pos, project_number FROM report_scan_before WHERE first_task_start_date > (TIMESTAMP '2026-11-09 00:00:00' - INTERVAL 365 DAY) AND project_number IS NOT NULL
-),
 cur_tasks_before AS (
-  SELECT * FROM project_tasks WHERE fetched_at < (SELECT CAST(CAST(max(m) AS DATE) AS TIMESTAMP) FROM (SELECT max(fetched_at) AS m FROM timesheets UNION ALL SELECT max(fetched_at) FROM project_tasks UNION ALL SELECT max(fetched_at) FROM task_status UNION ALL SELECT max(fetched_at) FROM project_report)) QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY request_key)
+  SELECT t.* FROM project_tasks t JOIN (
+    SELECT request_key, list_reverse_sort(list(DISTINCT fetched_at)) AS times FROM project_tasks GROUP BY request_key
+  ) l ON l.request_key = t.request_key AND t.fetched_at = coalesce(l.times[2], l.times[1])
 ),
 tasks_scan_before AS (
   SELECT regexp_replace(request_key, '\.0+$', '') AS project_number, request_key, task_key, task_name,
@@ -96,7 +56,9 @@ tasks_scan_before AS (
   FROM cur_tasks_before
 ),
 cur_status_before AS (
-  SELECT * FROM task_status WHERE fetched_at < (SELECT CAST(CAST(max(m) AS DATE) AS TIMESTAMP) FROM (SELECT max(fetched_at) AS m FROM timesheets UNION ALL SELECT max(fetched_at) FROM project_tasks UNION ALL SELECT max(fetched_at) FROM task_status UNION ALL SELECT max(fetched_at) FROM project_report)) QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY request_key)
+  SELECT t.* FROM task_status t JOIN (
+    SELECT request_key, list_reverse_sort(list(DISTINCT fetched_at)) AS times FROM task_status GROUP BY request_key
+  ) l ON l.request_key = t.request_key AND t.fetched_at = coalesce(l.times[2], l.times[1])
 ),
 status_scan_before AS (
   SELECT regexp_replace(request_key, '\.0+$', '') AS project_number, request_key, task_key, CASE WHEN regexp_full_match(act_complete, '(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?') THEN TRY_CAST(regexp_extract(act_complete, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' || coalesce(nullif(regexp_extract(act_complete, '^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)', 1), ''), '00:00:00') AS TIMESTAMP) END AS act_complete FROM cur_status_before
@@ -114,42 +76,10 @@ assign_before AS (
   LEFT JOIN (SELECT project_number, task_key, user_name FROM users_scan_before WHERE task_key IS NOT NULL) u
     ON u.project_number = t.project_number AND u.task_key = t.task_key
 ),
-cur_sheets_before AS (
-  SELECT * FROM timesheets WHERE fetched_at < (SELECT CAST(CAST(max(m) AS DATE) AS TIMESTAMP) FROM (SELECT max(fetched_at) AS m FROM timesheets UNION ALL SELECT max(fetched_at) FROM project_tasks UNION ALL SELECT max(fetched_at) FROM task_status UNION ALL SELECT max(fetched_at) FROM project_report)) QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY request_key)
-),
-entries_raw_before AS (
-  SELECT timesheet_key, request_key, CAST(p.i - 1 AS INTEGER) AS entry_pos,
-    time_entries[p.i].timeSheetKey AS time_sheet_key, time_entries[p.i].projectFullName AS project_full_name,
-    time_entries[p.i].projectNumber AS project_number, time_entries[p.i].taskID AS task_id,
-    time_entries[p.i].workDate AS work_date, time_entries[p.i].serviceCode AS service_code,
-    time_entries[p.i].serviceDescription AS service_description, time_entries[p.i].taskName AS task_name,
-    time_entries[p.i].campaignName AS campaign_name, time_entries[p.i].clientName AS client_name,
-    time_entries[p.i].taskKey AS task_key, time_entries[p.i].actualHours AS actual_hours
-  FROM cur_sheets_before, LATERAL (SELECT unnest(range(1, len(time_entries) + 1)) AS i) p
-  WHERE time_entries IS NOT NULL
-),
-owners_before AS (
-  SELECT DISTINCT timesheet_key, user_name FROM cur_sheets_before
-),
-named_before AS (
-  SELECT e.time_sheet_key, o.user_name, e.project_full_name, e.project_number, e.task_id, e.work_date,
-    e.service_code, e.service_description, e.task_name, e.campaign_name, e.client_name, e.task_key, e.actual_hours
-  FROM entries_raw_before e LEFT JOIN owners_before o ON e.time_sheet_key = o.timesheet_key
-),
-daily_before AS (
-  SELECT project_full_name, project_number, task_id, work_date, user_name, service_code, service_description, task_name, campaign_name, client_name, task_key, coalesce(sum(actual_hours), 0.0) AS actual_hours FROM named_before WHERE project_full_name IS NOT NULL AND project_number IS NOT NULL AND task_id IS NOT NULL AND work_date IS NOT NULL AND user_name IS NOT NULL AND service_code IS NOT NULL AND service_description IS NOT NULL AND task_name IS NOT NULL AND campaign_name IS NOT NULL AND client_name IS NOT NULL AND task_key IS NOT NULL GROUP BY project_full_name, project_number, task_id, work_date, user_name, service_code, service_description, task_name, campaign_name, client_name, task_key
-),
-client_est_before AS (
-  SELECT user_name, task_name, client_name, avg(actual_hours) AS estimate FROM daily_before GROUP BY ALL
-),
-ute_before AS (
-  SELECT user_name, task_name, avg(estimate) AS estimate FROM client_est_before GROUP BY ALL
-),
 plan_before AS (
   SELECT r.project_number, a.task_key, a.task_name, a.plan_start, a.plan_complete, a.act_start,
-    a.act_complete, a.user_name, e.estimate
-  FROM recent_before r LEFT JOIN assign_before a ON a.project_number = r.project_number
-  LEFT JOIN ute_before e ON e.user_name = a.user_name AND e.task_name = a.task_name
+    a.act_complete, a.user_name
+  FROM recent r LEFT JOIN assign_before a ON a.project_number = r.project_number
   WHERE NOT coalesce(regexp_matches(a.task_name, '[Cc}]lient'), false)
 )
 SELECT 'added' AS change, * FROM (SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name FROM plan EXCEPT ALL SELECT project_number, task_key, task_name, plan_start, plan_complete, act_start, act_complete, user_name FROM plan_before)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
@@ -27,6 +27,13 @@ def current_rows(landed: DataFrame, key: str) -> DataFrame:
     return landed.join(latest, on=[key, "fetched_at"], how="left_semi")
 
 
+def previous_rows(landed: DataFrame, key: str) -> DataFrame:
+    """Rows of the landing before the latest of every ``key``; of its only one, if there is no other."""
+    newest = Window.partitionBy(key).orderBy(F.desc("fetched_at"))
+    last_two = landed.select(key, "fetched_at").distinct().withColumn("place", F.row_number().over(newest)).where("place <= 2")
+    return landed.join(last_two.groupBy(key).agg(F.min("fetched_at").alias("fetched_at")), [key, "fetched_at"], "left_semi")
+
+
 def landed_as_of(landed: DataFrame, key: str, before) -> DataFrame:
     """Current rows as they stood before ``before``: landings fetched earlier only."""
     return current_rows(landed.where(F.col("fetched_at") < before), key)

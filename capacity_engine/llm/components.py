@@ -1,8 +1,8 @@
-"""Connected components of a graph given by its edges."""
+"""Connected components of a graph given by its edges, and blocks to compare the members of a group in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capacity_engine.session import checkpoint_root
@@ -36,3 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return stars.union(stars.select("component", "component").distinct())
         before = now
+
+
+def in_blocks(rows: DataFrame, row_id: str, parts: Column) -> DataFrame:
+    """Rows repeated so that any two rows of one group meet in one block.
+
+    ``parts`` is the number of parts that a row's group is cut into. A block has the
+    rows of two parts, ``one`` and ``two``, or of a single one; ``part`` is the row's own.
+    A group of any size so goes to many tasks, each with a bounded number of rows.
+    """
+    cut = rows.withColumn("parts", parts.cast("int")).withColumn("part", F.pmod(F.xxhash64(row_id), "parts").cast("int"))
+    return (cut.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("one", F.least("part", "with")).withColumn("two", F.greatest("part", "with")).drop("parts", "with"))

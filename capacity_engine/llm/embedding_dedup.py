@@ -2,12 +2,14 @@
 
 Each pass hashes every vector by the sides of random planes it lies on, sorts the
 vectors by these bits, and compares each with its next neighbours. Vectors at a small
-angle share long prefixes, so they are close in most orders whatever the number of
-vectors; the passes' verified pairs are put together.
+angle share long prefixes, so they are close in many orders; the more vectors there
+are, the more passes are made. The passes' verified pairs are put together to groups,
+and the links within a group are counted by comparing its members in blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,15 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_engine.llm.components import connected_components
+from capacity_engine.llm.components import connected_components, in_blocks
 from capacity_engine.session import checkpoint_root
 
 COSINE = 0.95
-PASSES = 20
 WINDOW = 64  # next neighbours in a pass
+MISSED = 1e-5  # share of the pairs at the least cosine that no pass brings together
+BLOCK = 256  # vectors in a part of a group
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = COSINE, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+def passes_for(vectors: int, cosine: float, window: int) -> int:
+    """Passes after which a pair at the least cosine has been within a window, but for ``MISSED`` of them.
+
+    Two vectors lie on the same side of a random plane with a probability of one less
+    their angle over pi, and a window is what shares the first log2(vectors / window) sides.
+    """
+    same = (1 - math.acos(cosine) / math.pi) ** math.log2(max(2.0, vectors / window))
+    return math.ceil(math.log(MISSED) / math.log(1 - same))
+
+
+def linked_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDOW) -> DataFrame:
     """Vectors that point nearly the same way, and the groups that such links connect.
 
     Takes ``vec_id`` and ``embedding``; other columns are ignored. Cosines are taken in
@@ -40,6 +53,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, passes: int = PAS
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     distinct = (vectors.where(usable).groupBy("embedding")
                 .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint())
+    passes = passes_for(distinct.count(), cosine, window)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,8 +77,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, passes: int = PAS
             for part in np.unique(passed):
                 here = np.flatnonzero(passed == part)
                 matrix = rows["embedding"].chunk(0).slice(here[0], len(here)).flatten().to_numpy().reshape(len(here), -1)
-                matrix = matrix / np.abs(matrix).max(1, keepdims=True)
-                matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+                matrix = unit(matrix)
                 for step in range(1, min(window, len(here) - 1) + 1):
                     near = np.flatnonzero(np.einsum("ij,ij->i", matrix[:-step], matrix[step:]) >= cosine)
                     a, b = ids[here[near]], ids[here[near + step]]
@@ -75,10 +88,22 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, passes: int = PAS
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (projected.repartitionByRange(parts, "pass", "key", "first").sortWithinPartitions("pass", "key", "first")
              .mapInArrow(neighbours, "a long, b long").distinct().checkpoint())
-    ends = pairs.union(pairs.select("b", "a"))
-    weight = distinct.select(F.col("first").alias("b"), "copies")
-    links = ends.join(weight, "b").groupBy("a").agg(F.sum("copies").alias("others")).withColumnRenamed("a", "first")
     groups = connected_components(pairs).withColumnRenamed("node", "first")
+    members = distinct.join(groups, "first")
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"))
+    blocks = in_blocks(members.join(sizes, "component"), "first", F.ceil(F.col("members") / BLOCK))
+
+    def count_links(block: pa.Table) -> pa.Table:
+        part, copies = block["part"].to_numpy(), block["copies"].to_numpy()
+        matrix = unit(block["embedding"].combine_chunks().flatten().to_numpy().reshape(len(part), -1))
+        near = matrix @ matrix.T >= cosine
+        if block["one"][0] != block["two"][0]:
+            near &= part[:, None] != part
+        np.fill_diagonal(near, False)
+        return pa.table({"first": block["first"], "near": pa.array(near @ copies)})
+
+    links = (blocks.select("component", "one", "two", "part", "first", "copies", "embedding").groupBy("component", "one", "two")
+             .applyInArrow(count_links, "first long, near long").groupBy("first").agg(F.sum("near").alias("others")))
     classes = (distinct.join(links, "first", "left").join(groups, "first", "left")
                .select(F.col("embedding").alias("same"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "first").alias("component_id")))
@@ -88,6 +113,12 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, passes: int = PAS
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
+def unit(matrix: np.ndarray) -> np.ndarray:
+    """The rows at length one. The largest component is divided out first, so no square overflows."""
+    matrix = matrix / np.abs(matrix).max(1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates and their component."""
     return linked_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))

@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_engine.llm.arrays import SpanHash, mix, slices, words
-from capacity_engine.llm.components import connected_components
+from capacity_engine.llm.arrays import SpanHash, gather, mix, slices, words
+from capacity_engine.llm.components import connected_components, in_blocks
 from capacity_engine.session import checkpoint_root
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # pairs of the least similarity share a band with a probability over 0.9999
 SLICE_BYTES = 4 << 20
+BLOCK_ROWS, BLOCK_BYTES = 256, 4 << 20  # of a part of the documents that share a band
 
 
 def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -116,7 +117,49 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long, similarity double"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def links_between(block: pa.Table) -> pa.Table:
+    """Links that join the groups (``component``) of a block's documents, enough to connect all that are similar."""
+    ids, part, group = block["a"].to_numpy(), block["part"].to_numpy(), block["component"].to_numpy().copy()
+    row, shingle, count, _ = bags(block["text"].combine_chunks())
+    names, shingle = np.unique(shingle, return_inverse=True)
+    bounds, size = np.searchsorted(row, np.arange(len(ids) + 1)), np.bincount(row, count, len(ids))
+    across, weight, found = block["one"][0] != block["two"][0], np.zeros(len(names), np.int64), []
+    for x in range(len(ids)):
+        apart = (group[x + 1:] != group[x]) & (np.minimum(size[x + 1:], size[x]) >= SIMILARITY * np.maximum(size[x + 1:], size[x]))
+        if across:
+            apart &= part[x + 1:] != part[x]
+        others = x + 1 + np.flatnonzero(apart)
+        if not len(others):
+            continue
+        own = slice(bounds[x], bounds[x + 1])
+        weight[shingle[own]] = count[own]
+        start, length = bounds[others], bounds[others + 1] - bounds[others]
+        least = np.minimum(weight[gather(shingle, start, length)], gather(count, start, length))
+        shared = np.add.reduceat(least, np.cumsum(length) - length)
+        weight[shingle[own]] = 0
+        for y in others[shared / (size[x] + size[others] - shared) >= SIMILARITY]:
+            if group[y] != group[x]:
+                found.append((ids[x], ids[y]))
+                group[group == group[y]] = group[x]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def remaining_links(docs: DataFrame, met: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
+    """Links between documents that share a band (``met``) but are in different ``groups``."""
+    placed = met.join(groups, F.col("a") == F.col("node"), "left").select("a", "low", "members", F.coalesce("component", "a").alias("component"))
+    texts = docs.select("doc_id", "text")
+    size = texts.select(F.col("doc_id").alias("a"), F.octet_length("text").alias("bytes"))
+    mixed = (placed.join(size, "a").groupBy("low", "members")
+             .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+             .where("least < most").select("low", "members", F.ceil(F.greatest(F.col("n") / block_rows, F.col("bytes") / BLOCK_BYTES)).alias("needed")))
+    apart = placed.join(mixed, ["low", "members"])
+    blocks = in_blocks(apart, "a", F.col("needed")).join(texts, F.col("a") == F.col("doc_id"))
+    return (blocks.select("low", "members", "one", "two", "part", "a", "component", "text")
+            .groupBy("low", "members", "one", "two").applyInArrow(links_between, "a long, b long"))
+
+
+def near_duplicates(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Documents are linked if
@@ -126,9 +169,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     group of its own. Rows without an id are left out; rows that share an id are one
     document. Returns ``doc_id``, ``group_id`` (its smallest id) and ``kept``.
 
-    In each band, documents are compared with the smallest id that shares it. Those
-    that fail are compared with one document more per band, each drawn at random.
-    Large groups therefore never give all of their pairs.
+    In each band, documents are first compared with the smallest id that shares it. That
+    settles most groups without all of their pairs. Where documents that share a band are
+    still in different groups, those of different groups are compared with one another,
+    in blocks of a bounded size that return no more links than they have documents.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -136,18 +180,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     worded = F.size("bands") > 0
     copies = signatures.where(worded).groupBy("code").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     banded = copies.select("first", F.posexplode("bands").alias("band", "value"))
-    draw = F.struct(F.xxhash64("first", "band"), "first")
-    shared = (banded.groupBy("band", "value").agg(F.min("first").alias("low"), F.max(draw)["first"].alias("other"), F.count("*").alias("n"))
-              .where("n > 1").select(F.col("band").alias("in_band"), F.col("value").alias("of_value"), "low", "other"))
+    # Bands that the same documents share are one: they have the same members.
+    shared = (banded.groupBy("band", "value").agg(F.min("first").alias("low"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("first")).alias("members"))
+              .where("n > 1").select(F.col("band").alias("in_band"), F.col("value").alias("of_value"), "low", "members"))
     met = (banded.join(shared, (F.col("band") == F.col("in_band")) & (F.col("value") == F.col("of_value")))
-           .select(F.col("first").alias("a"), "low", "other").distinct().checkpoint())
+           .select(F.col("first").alias("a"), "low", "members").distinct().checkpoint())
     lows = met.where("a <> low").select("a", F.col("low").alias("b")).distinct()
-    compared = verified(docs, lows).checkpoint()
-    failed = compared.where(F.col("similarity") < SIMILARITY).select("a").distinct()
-    others = (met.where("a <> other").join(failed, "a").select("a", F.col("other").alias("b")).distinct()
-              .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-    links = compared.union(verified(docs, others)).where(F.col("similarity") >= SIMILARITY)
-    groups = connected_components(links.select("a", "b"))
+    links = verified(docs, lows).where(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
+    links = links.union(remaining_links(docs, met, connected_components(links), block_rows))
+    groups = connected_components(links)
     classes = (copies.join(groups, F.col("first") == F.col("node"), "left")
                .select(F.col("code").alias("of_code"), F.coalesce("component", "first").alias("group_id")))
     group = F.when(worded, F.col("group_id")).otherwise(F.col("doc_id"))

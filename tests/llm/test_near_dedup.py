@@ -71,6 +71,24 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_texts_just_over_and_under_the_threshold(spark):
+    """Made-up variants of one text, more than a block holds, of which most pairs are not similar enough."""
+    rng = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    base, texts = rng.choices(vocabulary, k=200), []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(2, 9)):
+            copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
+        texts.append(" ".join(copy))
+    sets = dict(enumerate(map(bag, texts)))
+    edges = [(a, b) for a in sets for b in sets if a < b and similarity(sets[a], sets[b]) >= 0.8]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = components(sets, edges)
+    assert len(set(expected.values())) > 5
+    assert {r.doc_id: r.group_id for r in near_duplicates(docs, block_rows=40).collect()} == expected
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 32))
@@ -86,3 +104,15 @@ def test_vectors_equal_brute_force(spark):
     assert {k: r.component_id for k, r in got.items()} == expected
     assert [got[k].n_links for k in range(len(got))] == [*(close.sum(1) - 1), *[0] * len(odd)]
     assert linked_vectors(rows.where(F.lit(False))).count() == 0
+
+
+def test_links_of_a_group_larger_than_a_window_and_a_block(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.standard_normal(16) + rng.standard_normal((700, 16)) * 0.24, rng.standard_normal((300, 16))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    assert 100 < np.median(close.sum(1)[:700]) < 690
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in linked_vectors(rows).collect()}
+    assert [got[k].n_links for k in range(1000)] == (close.sum(1) - 1).tolist()
+    assert {k: r.component_id for k, r in got.items()} == components(range(1000), np.argwhere(np.triu(close, 1)).tolist())

@@ -78,10 +78,16 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WIN
                 here = np.flatnonzero(passed == part)
                 matrix = rows["embedding"].chunk(0).slice(here[0], len(here)).flatten().to_numpy().reshape(len(here), -1)
                 matrix = unit(matrix)
+                # Links that join what others have joined are left out, so dense groups don't give all of their pairs.
+                group, found = np.arange(len(here)), []
                 for step in range(1, min(window, len(here) - 1) + 1):
                     near = np.flatnonzero(np.einsum("ij,ij->i", matrix[:-step], matrix[step:]) >= cosine)
-                    a, b = ids[here[near]], ids[here[near + step]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+                    for x in near[group[near] != group[near + step]]:
+                        if group[x] != group[x + step]:
+                            found.append((x, x + step))
+                            group[group == group[x + step]] = group[x]
+                a, b = ids[here[np.array(found, np.int64).reshape(-1, 2)]].T
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
             tail = rows.slice(max(0, len(rows) - window)).to_batches()[0]
 
     projected = distinct.mapInArrow(project, "pass long, key long, first long, embedding array<double>")

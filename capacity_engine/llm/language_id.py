@@ -21,6 +21,7 @@ from capacity_engine.llm.arrays import SpanHash, mix, slices
 
 ORDER = 4
 DISCOUNT = 0.75
+MARGIN = 1.25  # of the limit above the cost of known texts
 SAMPLE_ROWS = 1_000  # labelled texts that the models learn from, about; the driver holds them
 SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
@@ -51,8 +52,9 @@ class Models:
     languages: list[str]
     grams: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
-    floor: float
-    limit: float = np.inf
+    floor: np.ndarray  # log-probability of a letter never seen, for each language
+    alphabet: int
+    limits: np.ndarray | None = None
 
     def entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per letter of each text under each language, and the number of letters."""
@@ -84,6 +86,10 @@ class Models:
         size = np.diff(bounds)
         return -np.diff(sums, axis=0) / np.maximum(size, 1)[:, None], size
 
+    def leeway(self, size: np.ndarray) -> np.ndarray:
+        """How far chance can raise the cost per letter of a text with so many letters."""
+        return np.log(self.alphabet) / np.sqrt(np.maximum(size, 1))
+
 
 def fit(texts: list[str], labels: list[str]) -> Models:
     """Interpolated Kneser-Ney models of all languages, from labelled texts."""
@@ -120,7 +126,35 @@ def fit(texts: list[str], labels: list[str]) -> Models:
         below = keys, chance
         grams.append((keys, np.log(chance).astype(np.float32)))
         contexts.append((ctx, np.log(weight).astype(np.float32)))
-    return Models(languages, grams, contexts, float(np.log(1 / alphabet)))
+    return Models(languages, grams, contexts, contexts[0][1][0] - np.float32(np.log(alphabet)), alphabet)
+
+
+def fit_with_limits(texts: list[str], labels: list[str]) -> Models:
+    """Models of all languages, with the cost per letter up to which a text passes for each.
+
+    Each half of a language's texts is measured by models of the other half. The limit is
+    ``MARGIN`` times what nearly all of them cost, but never more than guessing letters
+    blindly, which is also the limit of a language with a single text.
+    """
+    seen: dict[str, int] = {}
+    half = np.zeros(len(labels), bool)
+    for k, label in enumerate(labels):
+        seen[label] = seen.get(label, 0) + 1
+        half[k] = seen[label] % 2 == 0
+    costs: dict[str, list[float]] = {label: [] for label in seen}
+    for learned in (half, ~half):
+        if not learned.any():
+            continue
+        models = fit([texts[k] for k in np.flatnonzero(learned)], [labels[k] for k in np.flatnonzero(learned)])
+        other = [k for k in np.flatnonzero(~learned) if labels[k] in models.languages]
+        entropy, size = models.entropy(pa.array([texts[k] for k in other], pa.string()))
+        for row, k in enumerate(other):
+            if size[row]:
+                costs[labels[k]].append(entropy[row, models.languages.index(labels[k])] - models.leeway(size[row]))
+    models = fit(texts, labels)
+    blind = np.log(models.alphabet)
+    models.limits = np.array([min(blind, MARGIN * np.quantile(costs[x], 0.99)) if costs[x] else blind for x in models.languages])
+    return models
 
 
 def labelled_sample(docs: DataFrame, label: Column, rows: int) -> DataFrame:
@@ -134,20 +168,15 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = S
     """The language of each text.
 
     Models learn from about ``sample_rows`` rows of ``labelled`` (``doc_id``, ``text``,
-    ``lang``), a fifth of which set the limit for rejection: a text is accepted unless
-    its cross-entropy is well above that of every such text. ``docs`` gives ``doc_id``
+    ``lang``). A text is accepted unless its cross-entropy is well above that of texts
+    known to be in the language; short texts get more leeway. ``docs`` gives ``doc_id``
     and ``text``; other columns are ignored, and ids are not looked at. A null text or
     one without a letter is ``und`` and not accepted, and so is every text if there is
     nothing to learn from. Returns ``doc_id``, ``lang_pred``, ``score`` (the share of the
     likelihood that the language has, 0 to 1), ``entropy`` and ``accepted``.
     """
-    sample = labelled_sample(labelled.where("text IS NOT NULL"), F.col("lang"), sample_rows).select("text", "lang").toPandas()
-    models = None
-    if len(sample):
-        held = np.arange(len(sample)) % 5 == 4
-        models = fit(sample["text"][~held].tolist(), sample["lang"][~held].tolist())
-        entropy, size = models.entropy(pa.array(sample["text"][held], pa.string()))
-        models.limit = 1.25 * float(entropy.min(1)[size > 0].max(initial=-models.floor))
+    sample = labelled_sample(labelled.where(F.col("text").rlike(r"\p{L}")), F.col("lang"), sample_rows).select("text", "lang").toPandas()
+    models = fit_with_limits(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
     shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the sample
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +184,17 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = S
         for batch in slices(batches, "text", SLICE_BYTES):
             if models is None:
                 best, share, lowest, size = (np.zeros(len(batch), t) for t in (int, float, float, int))
-                names = np.array([UNKNOWN])
+                names, limit = np.array([UNKNOWN]), 0.0
             else:
                 entropy, size = models.entropy(batch["text"])
                 best, lowest, names = entropy.argmin(1), entropy.min(1), np.array(models.languages)
                 share = 1 / np.exp((lowest[:, None] - entropy) * size[:, None]).sum(1)
+                limit = models.limits[best] + models.leeway(size)
             some = size > 0
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.where(some, names[best], UNKNOWN).tolist(), pa.string()),
                 pa.array(np.where(some, share, 0.0)), pa.array(lowest, mask=~some),
-                pa.array(some & (lowest <= (models.limit if models else 0)))],
+                pa.array(some & (lowest <= limit))],
                 ["doc_id", "lang_pred", "score", "entropy", "accepted"])
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(

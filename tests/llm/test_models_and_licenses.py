@@ -16,6 +16,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert found["accepted"].mean() > 0.99
 
 
+def test_unlearned_scripts_and_languages_are_rejected(spark, data_root):
+    """Spanish is left out of learning; the sentences in other scripts are made up for the test."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    other = spark.createDataFrame([(-1, "Этого языка никто не учил, поэтому текст нужно отвергнуть.", "ru"),
+                                   (-2, "Αυτή τη γλώσσα δεν την έχει μάθει κανείς", "el"), (-3, "この言語は誰も学習していません", "ja")], docs.schema)
+    found = identify_language(docs.union(other), docs.where("lang <> 'es'")).join(docs.union(other), "doc_id").toPandas()
+    accepted = found.groupby("lang")["accepted"].mean()
+    assert not accepted[["ru", "el", "ja"]].any() and accepted["es"] < 0.05
+    assert (accepted[["en", "fr", "de"]] > 0.98).all()
+
+
 def test_models_are_distributions():
     texts = ["abab cab", "bac abba", "xyzzy zyx", "zzy xyx"]
     models = language_id.fit(texts, ["one", "one", "two", "two"])

@@ -23,6 +23,8 @@ ORDER = 4
 DISCOUNT = 0.75
 MARGIN = 1.25  # of the limit above the cost of known texts
 SAMPLE_ROWS = 1_000  # labelled texts that the models learn from, about; the driver holds them
+LEAST_ROWS = 25  # texts of each language, about, however many languages there are
+SAMPLE_LETTERS = 2_500  # characters of a text that the models learn from
 SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
 
@@ -164,18 +166,29 @@ def labelled_sample(docs: DataFrame, label: Column, rows: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
 
+def sample_of_each(docs: DataFrame, rows: int) -> DataFrame:
+    """``text`` and ``lang`` of about ``rows`` labelled texts, as many of each language; of a rare one, all."""
+    docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("size"))
+    each = max(LEAST_ROWS, rows // max(1, sizes.count()))
+    place = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(1 << 53)) / float(1 << 53)
+    # Texts count from their first letter on, so that none is left without one.
+    text = F.regexp_replace("text", r"^\P{L}+", "").substr(1, SAMPLE_LETTERS)
+    return docs.join(F.broadcast(sizes), "lang").where(place * F.col("size") < each).select(text.alias("text"), "lang")
+
+
 def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The language of each text.
 
     Models learn from about ``sample_rows`` rows of ``labelled`` (``doc_id``, ``text``,
-    ``lang``). A text is accepted unless its cross-entropy is well above that of texts
+    ``lang``), shared evenly among the languages. A text is accepted unless its cross-entropy is well above that of texts
     known to be in the language; short texts get more leeway. ``docs`` gives ``doc_id``
     and ``text``; other columns are ignored, and ids are not looked at. A null text or
     one without a letter is ``und`` and not accepted, and so is every text if there is
     nothing to learn from. Returns ``doc_id``, ``lang_pred``, ``score`` (the share of the
     likelihood that the language has, 0 to 1), ``entropy`` and ``accepted``.
     """
-    sample = labelled_sample(labelled.where(F.col("text").rlike(r"\p{L}")), F.col("lang"), sample_rows).select("text", "lang").toPandas()
+    sample = sample_of_each(labelled, sample_rows).toPandas()
     models = fit_with_limits(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
     shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the sample
 

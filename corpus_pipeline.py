@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_engine.llm.exact_dedup import exact_duplicates
-from capacity_engine.llm.language_id import held_out, identify_language
+from capacity_engine.llm.language_id import identify_language
 from capacity_engine.llm.near_dedup import near_duplicates
 from capacity_engine.llm.packing import pack_documents
 from capacity_engine.llm.substring_dedup import drop_repeated_passages
@@ -23,7 +23,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the models accept; ``lang`` stays as it is."""
-    found = identify_language(docs, docs.where(~held_out())).where("accepted").select("doc_id")
+    found = identify_language(docs, docs).where("accepted").select("doc_id")
     return docs.join(found, "doc_id", "left_semi").select(COLUMNS)
 
 

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from capacity_engine.llm import language_id, quality
 from capacity_engine.llm.language_id import held_out, identify_language
@@ -27,6 +28,16 @@ def test_unlearned_scripts_and_languages_are_rejected(spark, data_root):
     assert (accepted[["en", "fr", "de"]] > 0.98).all()
 
 
+def test_rare_languages_are_learned(spark, data_root):
+    """Three Spanish documents among many others; a uniform draw of so few rows would have none of them."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang").where("length(text) > 500")
+    spanish = docs.where("lang = 'es'").orderBy("doc_id")
+    many = docs.where("lang <> 'es'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    labelled = many.select(F.expr("doc_id * 20 + copy").alias("doc_id"), "text", "lang").union(spanish.limit(3))
+    found = identify_language(spanish, labelled, sample_rows=200).toPandas()
+    assert len(found) > 30 and (found["lang_pred"] == "es").mean() > 0.95
+
+
 def test_models_are_distributions():
     texts = ["abab cab", "bac abba", "xyzzy zyx", "zzy xyx"]
     models = language_id.fit(texts, ["one", "one", "two", "two"])

@@ -3,7 +3,8 @@
 Each pass hashes every vector by the sides of random planes it lies on, sorts the
 vectors by these bits, and compares each with its next neighbours. Vectors at a small
 angle share long prefixes, so they are close in many orders; the more vectors there
-are, the more passes are made. The passes' verified pairs are put together to groups,
+are, the more passes are made. Where more vectors than a window share a prefix, as in
+a dense topic, all of them are compared with each other in blocks. The passes' verified pairs are put together to groups,
 and the links within a group are counted by comparing its members in blocks.
 """
 
@@ -24,6 +25,7 @@ COSINE = 0.95
 WINDOW = 64  # next neighbours in a pass
 MISSED = 1e-5  # share of the pairs at the least cosine that no pass brings together
 BLOCK = 256  # vectors in a part of a group
+DENSE_BLOCK = 1024  # vectors in a part of those that share a prefix
 
 
 def passes_for(vectors: int, cosine: float, window: int) -> int:
@@ -53,7 +55,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WIN
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     distinct = (vectors.where(usable).groupBy("embedding")
                 .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint())
-    passes = passes_for(distinct.count(), cosine, window)
+    size = distinct.count()
+    passes = passes_for(size, cosine, window)
+    depth = int(math.log2(max(1.0, size / window)))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,10 +94,35 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WIN
                 yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
             tail = rows.slice(max(0, len(rows) - window)).to_batches()[0]
 
-    projected = distinct.mapInArrow(project, "pass long, key long, first long, embedding array<double>")
+    def join_dense(block: pa.Table) -> pa.Table:
+        ids = block["first"].to_numpy()
+        matrix = unit(block["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
+        near = matrix @ matrix.T >= cosine
+        left, root = np.ones(len(ids), bool), np.arange(len(ids))
+        for k in range(len(ids)):
+            if left[k]:
+                left[k] = False
+                reached = near[k] & left
+                while reached.any():
+                    left &= ~reached
+                    root[reached] = k
+                    reached = near[reached].any(0) & left
+        joined = np.flatnonzero(root != np.arange(len(ids)))
+        a, b = ids[joined], ids[root[joined]]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    projected = (distinct.mapInArrow(project, "pass long, key long, first long, embedding array<double>")
+                 .withColumn("prefix", F.shiftright("key", 63 - depth) if depth else F.lit(0).cast("long")))
+    crowds = projected.groupBy("pass", "prefix").agg(F.count("*").alias("crowd")).where(F.col("crowd") > window).checkpoint()
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (projected.repartitionByRange(parts, "pass", "key", "first").sortWithinPartitions("pass", "key", "first")
-             .mapInArrow(neighbours, "a long, b long").distinct().checkpoint())
+    # A prefix stays in one partition, so a window reaches all that share it.
+    sparse = (projected.join(crowds, ["pass", "prefix"], "left_anti").repartitionByRange(parts, "pass", "prefix")
+              .sortWithinPartitions("pass", "key", "first").select("pass", "key", "first", "embedding")
+              .mapInArrow(neighbours, "a long, b long"))
+    dense = (in_blocks(projected.join(crowds, ["pass", "prefix"]), "first", F.ceil(F.col("crowd") / DENSE_BLOCK))
+             .select("pass", "prefix", "one", "two", "first", "embedding").groupBy("pass", "prefix", "one", "two")
+             .applyInArrow(join_dense, "a long, b long"))
+    pairs = sparse.union(dense).distinct().checkpoint()
     groups = connected_components(pairs).withColumnRenamed("node", "first")
     members = distinct.join(groups, "first")
     sizes = members.groupBy("component").agg(F.count("*").alias("members"))

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -116,3 +117,20 @@ def test_links_of_a_group_larger_than_a_window_and_a_block(spark):
     got = {r.vec_id: r for r in linked_vectors(rows).collect()}
     assert [got[k].n_links for k in range(1000)] == (close.sum(1) - 1).tolist()
     assert {k: r.component_id for k, r in got.items()} == components(range(1000), np.argwhere(np.triu(close, 1)).tolist())
+
+
+def test_pairs_in_a_dense_topic_are_linked(spark):
+    """Made-up vectors around one direction, of which some have a twin just near enough."""
+    rng = np.random.default_rng(5)
+
+    def near(vectors, cosine):
+        noise = rng.standard_normal(vectors.shape)
+        noise -= (noise * vectors).sum(1, keepdims=True) * vectors
+        return cosine * vectors + math.sqrt(1 - cosine**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+
+    topic = near(np.tile(np.eye(1, 64), (6000, 1)), math.sqrt(0.88))
+    vectors = np.concatenate([topic, near(topic[:600], 0.952)])
+    expected = (vectors @ vectors.T >= 0.95).sum(1) - 1
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in linked_vectors(rows).collect()}
+    assert expected.sum() >= 1200 and [got[k] for k in range(len(vectors))] == expected.tolist()

@@ -3,6 +3,7 @@
 Lines, paragraphs and whole texts are compared with licence templates by the Dice
 coefficient of their word bigrams. The coefficient can only reach the threshold if the
 two have about the same number of bigrams, which leaves few templates to compare.
+Elsewhere, windows of each template's size find notices within lines and across them.
 """
 
 from __future__ import annotations
@@ -70,13 +71,32 @@ def units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([line, paragraph, np.stack([bounds[:-1], bounds[1:]], 1)]), axis=0)
 
 
+def windows(codes: np.ndarray, row: np.ndarray, near: np.ndarray, template: tuple[np.ndarray, np.ndarray], dice: float) -> list[tuple[float, int]]:
+    """Coefficient and first bigram of the windows of a template's size that are like it; ``near`` has bigrams of any template."""
+    own, counts = template
+    size = int(counts.sum())
+    if len(codes) < size:
+        return []
+    shared = np.zeros(len(codes) + 1, np.int64)
+    shared[near[np.isin(codes[near], own)] + 1] = 1
+    shared = np.cumsum(shared)
+    found = []
+    for k in np.flatnonzero((shared[size:] - shared[:-size] >= dice * size) & (row[size:] == row[:len(codes) - size + 1])).tolist():
+        here, times = np.unique(codes[k:k + size], return_counts=True)
+        _, a, b = np.intersect1d(here, own, assume_unique=True, return_indices=True)
+        value = float(np.minimum(times[a], counts[b]).sum() / size)
+        if value >= dice:
+            found.append((value, k))
+    return found
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, dice: float = DICE) -> DataFrame:
     """The licence notices in each text.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Texts are compared in lower
     case and without signs. A notice is a line, a paragraph or a whole text whose Dice
-    coefficient with a template is ``dice`` or more; each is listed with its best template,
-    of equally good ones the first. A text that is null or has no notice gets an empty list.
+    coefficient with a template is ``dice`` or more, or else as many words as a template has,
+    wherever they stand; each is listed with its best template, of equally good ones the first. A text that is null or has no notice gets an empty list.
     Rows are scanned one by one, whatever their ids. Returns ``doc_id`` and ``licenses``:
     name, coefficient, and start and end in the bytes of the lower-case text.
     """
@@ -96,6 +116,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
             some = count > 0
             some[some] = hits[(first + count)[some]] > hits[first[some]]
             found: list[list[dict]] = [[] for _ in range(len(batch))]
+            used = np.zeros(len(codes), bool)
             for k in np.flatnonzero(some).tolist():
                 # 2 * shared / (a + b) can't reach the threshold unless the smaller size could.
                 fits = 2 * np.minimum(sizes, count[k]) >= dice * (sizes + count[k])
@@ -107,8 +128,16 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     if value > best:
                         best, name = float(value), names[t]
                 if best >= dice:
+                    used[first[k]:first[k] + count[k]] = True
                     row = int(rows_of(spans[k, :1], bounds)[0])
                     found[row].append({"license": name, "dice": best, "start": int(spans[k, 0] - bounds[row]), "end": int(spans[k, 1] - bounds[row])})
+            owner, near = np.searchsorted(bounds, start, "right") - 1, np.flatnonzero(known[at] == codes)
+            more = [(-int(sizes[t]), -value, t, k) for t in range(len(each)) for value, k in windows(codes, owner, near, each[t], dice)]
+            for size, value, t, k in sorted(more):
+                if not used[k:k - size].any():
+                    used[k:k - size] = True
+                    row = int(owner[k])
+                    found[row].append({"license": names[t], "dice": -value, "start": int(start[k] - bounds[row]), "end": int(end[k - size] - bounds[row])})
             kind = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "licenses"])
 

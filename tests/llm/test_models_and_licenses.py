@@ -96,3 +96,14 @@ def test_notices_are_found_where_they_stand(spark):
     place = got[1][0]
     assert rows[0][1].encode()[place.start:place.end] == b"released under the MIT  license" and place.dice == 1
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_are_found_within_and_across_lines(spark):
+    """Made-up texts with a notice inside a longer line, and with a licence in three paragraphs."""
+    filler = " ".join(random.Random(2).choices(["tor", "under", "the", "la"], k=300))
+    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 500)
+    split = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    line = "This project is licensed under the MIT License."
+    docs = spark.createDataFrame([(1, f"{filler}\n\n{split}\n\n{filler}"), (2, f"{filler}\n{line}"), (3, filler)], "doc_id long, text string")
+    got = {r.doc_id: [x.license for x in r.licenses] for r in scan_licenses(docs).collect()}
+    assert split.count("\n\n") == 2 and got == {1: ["MIT"], 2: ["MIT"], 3: []}

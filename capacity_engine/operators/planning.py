@@ -70,14 +70,15 @@ def attach_assignees(tasks: DataFrame, users: DataFrame) -> DataFrame:
     return tasks.join(u, ["project_number", "task_key"], "left")
 
 
-def task_assignments(tasks: DataFrame, status: DataFrame, users: DataFrame) -> DataFrame:
+def task_assignments(tasks: DataFrame, status: DataFrame, users: DataFrame,
+                     task_fields: tuple[str, ...] = ()) -> DataFrame:
     """Tasks with completion and one row per assignee, over every fetched project.
 
     Both joins use (project_number, task_key), so the task side is shuffled
     once and the second join reuses that partitioning.
     """
     return attach_assignees(attach_completion(tasks, status), users).select(
-        "project_number", *TASK_COLUMNS, "act_complete", "user_name"
+        "project_number", *TASK_COLUMNS, "act_complete", "user_name", *task_fields
     )
 
 
@@ -108,34 +109,23 @@ def _without_tasks(recent: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def capacity_plan(recent: DataFrame, tasks: DataFrame, status: DataFrame, users: DataFrame,
-                  estimates: DataFrame, client_pattern: str, carry: tuple[str, ...] = ()) -> DataFrame:
+                  estimates: DataFrame, client_pattern: str, carry: tuple[str, ...] = (),
+                  task_fields: tuple[str, ...] = ()) -> DataFrame:
     """The DATA table: recent projects' tasks with completion, assignees and estimates.
 
     A report row whose project has no landed tasks gives one row with null
     task columns. Client-facing tasks are dropped after the spine is formed,
     so a project whose tasks are all client tasks disappears from the plan.
-    ``carry`` names columns of ``recent`` kept on every plan row.
+    ``carry`` names columns of ``recent`` kept on every plan row, ``task_fields``
+    further columns of ``tasks``.
     """
     # Landings of years build up; only recent projects' tasks go through the joins.
     listed = recent.select("project_number").distinct()
     kept = exclude_client_tasks(tasks, client_pattern).join(listed, "project_number", "left_semi")
-    assigned = attach_estimates(task_assignments(kept, status, users), estimates)
+    assigned = attach_estimates(task_assignments(kept, status, users, task_fields), estimates)
     matched = assigned.join(recent.select("project_number", *carry), "project_number", "inner")
     empty = _without_tasks(recent, tasks).select("project_number", *carry)
-    return matched.select(*PLAN_COLUMNS, *carry).unionByName(
-        _null_plan_rows(empty, carry), allowMissingColumns=False
-    )
-
-
-def _null_plan_rows(projects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    types = {
-        "task_key": "string", "task_name": "string", "plan_start": "timestamp_ntz",
-        "plan_complete": "timestamp_ntz", "act_start": "timestamp_ntz",
-        "act_complete": "timestamp_ntz", "user_name": "string", "estimate": "double",
-    }
-    return projects.select(
-        "project_number", *[F.lit(None).cast(t).alias(c) for c, t in types.items()], *carry
-    )
+    return matched.select(*PLAN_COLUMNS, *carry, *task_fields).unionByName(empty, allowMissingColumns=True)
 
 
 def unassigned_tasks(plan: DataFrame) -> DataFrame:
@@ -186,7 +176,7 @@ def interactive_capacity_plan(recent: DataFrame, limited: DataFrame, tasks: Data
     fetched = recent.join(chosen, "report_pos", "left_semi")
     skipped = recent.join(chosen, "report_pos", "left_anti").select("project_number")
     plan = capacity_plan(fetched, tasks, status, users, estimates, client_pattern)
-    return plan.unionByName(_null_plan_rows(skipped))
+    return plan.unionByName(skipped, allowMissingColumns=True)
 
 
 def plan_changes(previous: DataFrame, current: DataFrame) -> DataFrame:

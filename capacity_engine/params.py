@@ -24,6 +24,8 @@ class PlanParams:
     unassigned_rule: "literal" (tasks starting on or after the period end)
         or "intended" (unassigned tasks starting inside the period).
     n_projects: how many recent projects an interactive run fetches.
+    task_fields: further fields of task records that the plan passes through,
+        as a schema, such as "priority string, perc_comp double".
     """
 
     as_of: datetime = field(default=DEFAULT_AS_OF)
@@ -31,6 +33,7 @@ class PlanParams:
     client_pattern: str = DEFAULT_CLIENT_PATTERN
     unassigned_rule: str = "literal"
     n_projects: int = 50
+    task_fields: str = ""
 
     def with_as_of(self, as_of: datetime) -> "PlanParams":
         return replace(self, as_of=as_of)

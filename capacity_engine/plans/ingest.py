@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from capacity_engine.session import checkpoint_root, fresh_folder
 from capacity_engine.sources import scans
-from capacity_engine.sources.landed import read_landed
+from capacity_engine.sources.landed import landed_schema, read_landed
 from capacity_engine.sources.payloads import ENDPOINTS, parse_payloads, unusable_responses
-from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
+from capacity_engine.sources.schemas import LANDING_KEYS
 from capacity_engine.sources.store import LandingStore
+from capacity_engine.sources.tables import RunTables
 
 HIDDEN = ("_landing_key", "_fetched_at")
 
@@ -101,6 +102,25 @@ def ingest_project_report(spark: SparkSession, landing_dir: str, out_dir: str |
     return _ingest(spark, landing_dir, "project_report", out_dir, derived, tagged, "projects")
 
 
+def land_new_responses(responses: DataFrame, tables: RunTables, task_fields: str = "") -> dict[str, DataFrame]:
+    """Land the responses that no earlier run landed; returns all landed rows by table.
+
+    Unusable responses go to the table ``quarantine`` with a reason. ``task_fields``
+    are further fields (as DDL) to keep of task records.
+    """
+    key = ["response_id", "fetched_at"]
+    known = tables.all_runs("responses", responses.select(*key).schema)
+    new = responses.join(known, key, "left_anti")
+    more = {"project_tasks": task_fields}
+    if not new.isEmpty():
+        for endpoint, (table, _) in ENDPOINTS.items():
+            tables.add(table, parse_payloads(new, endpoint, more.get(table, "")))
+        tables.add("quarantine", unusable_responses(new))
+        tables.add("responses", new.select(*key))
+        tables.finish("responses", "quarantine", *(table for table, _ in ENDPOINTS.values()))
+    return {table: tables.all_runs(table, landed_schema(table, more.get(table, ""))) for table, _ in ENDPOINTS.values()}
+
+
 def land_responses(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw API responses into the five landed tables; unusable ones are quarantined with a reason.
 
@@ -108,22 +128,12 @@ def land_responses(spark: SparkSession, landing_dir: str, out_dir: str | None =
     number of nested records.
     """
     checkpoint_root(spark)
-    responses = read_landed(spark, landing_dir, "api_responses")
-    derived = {}
-    for endpoint, (table, _) in ENDPOINTS.items():
-        derived[table] = parse_payloads(responses, endpoint).withColumn("_landing_key", F.col(LANDING_KEYS[table]))
-    derived["quarantine"] = unusable_responses(responses).withColumn("_landing_key", F.col("request_key"))
-    derived = {table: rows.withColumn("_fetched_at", F.col("fetched_at")) for table, rows in derived.items()}
-    store = LandingStore(spark, out_dir or fresh_folder(spark, "land_responses"))
-    ids = responses.select(F.col("request_key").alias("_landing_key"), F.col("fetched_at").alias("_fetched_at"))
-    store.ingest(derived, ids)
-
+    tables = RunTables(spark, out_dir or fresh_folder(spark, "land_responses"))
     landed = []
-    for table, _ in ENDPOINTS.values():
-        schema = LANDED_SCHEMAS[table]
-        nested = [f.name for f in schema.fields if f.dataType.typeName() == "array"]
+    for table, rows in land_new_responses(read_landed(spark, landing_dir, "api_responses"), tables).items():
+        nested = [f.name for f in rows.schema.fields if f.dataType.typeName() == "array"]
         n_nested = F.coalesce(F.when(F.col(nested[0]).isNotNull(), F.size(nested[0])), F.lit(0)) if nested else F.lit(None)
-        landed.append(store.rows(table, derived[table].schema).select(
+        landed.append(rows.select(
             F.lit(table).alias("table_name"), F.col(LANDING_KEYS[table]).alias("landing_key"), "fetched_at",
-            F.col(schema.fields[0].name).cast("string").alias("record_key"), n_nested.cast("int").alias("n_nested")))
+            F.col(rows.columns[0]).cast("string").alias("record_key"), n_nested.cast("int").alias("n_nested")))
     return reduce(DataFrame.unionAll, landed)

@@ -6,13 +6,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
 
 
-def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Read one landed table (``<landing_dir>/<table>.parquet``) with its declared schema."""
-    return spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
+def landed_schema(table: str, more: str = "") -> StructType:
+    """The declared schema of a landed table, with ``more`` fields (as DDL) that a caller wants to keep."""
+    return StructType([*LANDED_SCHEMAS[table].fields, *(StructType.fromDDL(more).fields if more else [])])
+
+
+def read_landed(spark: SparkSession, landing_dir: str, table: str, more: str = "") -> DataFrame:
+    """Read one landed table (``<landing_dir>/<table>.parquet``) with its declared schema.
+
+    Fields that a landing lacks are null, those of ``more`` included.
+    """
+    return spark.read.schema(landed_schema(table, more)).parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
 
 
 def current_rows(landed: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
+from capacity_engine.sources.landed import landed_schema
+from capacity_engine.sources.schemas import LANDING_KEYS
 
 # Per endpoint: the landed table, and the collection under "data".
 ENDPOINTS: dict[str, tuple[str, str]] = {
@@ -64,8 +65,8 @@ def _struct(record: Column, kind: StructType) -> Column:
     return F.struct(*[_field(record, f.name, f.dataType).alias(f.name) for f in kind.fields])
 
 
-def parse_payloads(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Records of the usable ``endpoint`` responses as rows of its landed table.
+def parse_payloads(responses: DataFrame, endpoint: str, more: str = "") -> DataFrame:
+    """Records of the usable ``endpoint`` responses as rows of its landed table, with ``more`` fields (as DDL).
 
     A report record's position is the number that its page starts with plus its place
     on the page.
@@ -80,7 +81,7 @@ def parse_payloads(responses: DataFrame, endpoint: str) -> DataFrame:
         "request_key", "fetched_at", F.posexplode("records").alias("pos", "record"))
     return records.select(*[
         (known[f.name] if f.name in known else _field(F.col("record"), f.name, f.dataType)).cast(f.dataType).alias(f.name)
-        for f in LANDED_SCHEMAS[table].fields])
+        for f in landed_schema(table, more).fields])
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from capacity_engine.sources.store import VersionedStore
+from capacity_engine.sources.tables import RunTables
 from capacity_engine.streaming.sources import StreamFolders, read_stream, run
 
 AUDIT_SCHEMA = StructType([
@@ -30,15 +30,16 @@ def fetch_audit_stream(spark: SparkSession, landing_dir: str, out_dir: str | Non
     """Stream the fetch log into a running audit table; returns the table after all landed files.
 
     The aggregation state lives in the stream's checkpoint; each micro-batch
-    publishes the updated groups' complete figures as a new table version.
+    publishes the groups' complete figures anew.
     """
     folders = StreamFolders.under(spark, out_dir, "fetch_audit_stream")
-    store = VersionedStore(spark, f"{folders.output}/fetch_audit")
     counts = fetch_audit_counts(read_stream(spark, landing_dir, "fetch_log", max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.coalesce(1))
+        tables = RunTables(spark, folders.output)
+        tables.add("fetch_audit", batch.coalesce(1))
+        tables.finish("fetch_audit")
 
     run(counts.writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", folders.checkpoint))
-    return store.read(AUDIT_SCHEMA)
+    return RunTables(spark, folders.output).current("fetch_audit", AUDIT_SCHEMA)

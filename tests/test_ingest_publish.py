@@ -3,11 +3,13 @@
 import datetime as dt
 import pathlib
 
+from pyspark.sql.types import StructType
+
 from capacity_engine.params import PlanParams
 from capacity_engine.plans import ingest, jobs, publish
 from capacity_engine.sources.landed import read_landed
 from capacity_engine.sources.schemas import LANDED_SCHEMAS
-from capacity_engine.sources.store import VersionedStore
+from capacity_engine.sources.tables import RunTables
 from compare import as_multiset, spark_rows
 from landing import T0, entry, write_landing
 
@@ -69,10 +71,10 @@ def test_snapshot_replaces_only_its_period(spark, data_root, scratch):
     empty = write_landing(spark, f"{scratch}/empty")
     again = publish.write_period_snapshot(spark, empty, nov, scratch)
     assert again.count() == 0
-    store = VersionedStore(spark, f"{scratch}/snapshots", "period_label")
-    stored = store.read(b.schema)
-    assert stored.where("period_label = 'Late November 2026'").count() == 0
-    assert _same(stored.where("period_label = 'Early November 2026'"), b)
+    late, early = (publish.period_snapshot(RunTables(spark, scratch), f"{part} November 2026", b.drop("period_label").schema)
+                   for part in ("Late", "Early"))
+    assert late.count() == 0
+    assert _same(early, b)
 
 
 def test_run_returns_the_plan_and_reruns_are_stable(spark, data_root, scratch):
@@ -82,8 +84,11 @@ def test_run_returns_the_plan_and_reruns_are_stable(spark, data_root, scratch):
     assert _same(first, plan)
     second = publish.run_capacity_plan(spark, d, out_dir=scratch)
     assert _same(second, plan)
+    counts = jobs.stage_row_counts(spark, d)
+    assert _same(RunTables(spark, scratch).current("STAGE_COUNTS", counts.schema), counts)
+    assert _same(publish.period_snapshot(RunTables(spark, scratch), "Late November 2026", plan.schema).drop("period_label"), plan)
     variables = {r.variable: r.value for r in
-                 VersionedStore(spark, f"{scratch}/VARIABLES").read(publish.VARIABLES_SCHEMA).collect()}
+                 RunTables(spark, scratch).current("VARIABLES", StructType.fromDDL("variable string, value string")).collect()}
     assert variables == {"Start": "2026-11-15 00:00:00", "End": "2026-11-30 00:00:00", "Period Hours": None}
     counts = publish.publish_report_tables(spark, d, out_dir=scratch).collect()
     assert {r.table_name: r.n_rows for r in counts}["DATA"] == plan.count()
@@ -128,4 +133,4 @@ def test_jobs_store_what_they_return(spark, data_root, scratch):
         assert _same(job(spark, odd, out_dir=scratch), rows(spark, odd))
         for table in tables:
             want = getattr(jobs, table, rows)(spark, odd)
-            assert _same(VersionedStore(spark, f"{scratch}/{table}").read(want.schema), want)
+            assert _same(RunTables(spark, scratch).current(table, want.schema), want)

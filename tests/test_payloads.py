@@ -2,11 +2,12 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from capacity_engine.plans import ingest
 from capacity_engine.sources.payloads import ENDPOINTS, parse_payloads
 from capacity_engine.sources.schemas import LANDED_SCHEMAS, LANDING_KEYS
-from capacity_engine.sources.store import LandingStore
+from capacity_engine.sources.tables import RunTables
 from compare import as_multiset, spark_rows
 from landing import T0
 
@@ -64,5 +65,5 @@ def test_landing_responses_twice_adds_nothing(spark, scratch):
         assert sorted((r.table_name, r.landing_key, r.record_key, r.n_nested) for r in got.collect()) == [
             ("project_tasks", "7", "a", 1), ("project_tasks", "7", "a", 1), ("project_tasks", "7", "b", 0),
             ("project_tasks", "7", "b", 0), ("task_status", "7", "a", None)]
-        rejected = LandingStore(spark, f"{scratch}/out").rows("quarantine", "response_id long, reject_reason string")
+        rejected = RunTables(spark, f"{scratch}/out").all_runs("quarantine", StructType.fromDDL("response_id long, reject_reason string"))
         assert sorted(map(tuple, rejected.collect())) == [(4, "failed"), (5, "bad_body"), (6, "unknown_endpoint")]

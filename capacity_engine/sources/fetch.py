@@ -1,13 +1,12 @@
 """Calling the API once per planned request key, at a bounded rate.
 
 Requests are a DataFrame with ``endpoint`` and ``request_key`` (plus any
-columns a transport needs). They are spread over ``parallelism`` tasks; each
-task calls the transport for its rows one after another, sleeping
-``delay_seconds`` between calls, so the rate is at most parallelism / delay
-requests per second. A transport failure becomes a row (null status, the
-error as reason) instead of failing the job. Spark may re-run a task, so a
-fetch is at-least-once: land its result (see :func:`fetch_with_retries`)
-before using it.
+columns a transport needs). They are spread over ``parallelism`` tasks, each
+of which waits so long between its calls that all tasks together start at most
+one call every ``delay_seconds``. A transport failure becomes a row (null status,
+the error as reason) instead of failing the job. Responses are landed after every
+``calls_per_write`` calls; a run that stopped goes on from there if it is started
+again with the same folder, and calls only what is still missing.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,6 +29,7 @@ from pyspark.sql.types import (
 )
 
 from capacity_engine.session import checkpoint_root, fresh_folder
+from capacity_engine.sources.tables import RunTables
 
 RESPONSE_FIELDS = [
     StructField("attempt", IntegerType()),
@@ -62,8 +62,9 @@ class HttpTransport:
             return err.code, err.reason, err.read().decode("utf-8", "replace")
 
 
-# Pause after each call, so that a run stays below the API's quota by default.
+# Time between the starts of two calls, so that a run stays below the API's quota by default.
 DELAY_SECONDS = 2.8
+KEY = ["endpoint", "request_key"]
 
 
 def ship_by_value(obj) -> None:
@@ -80,23 +81,28 @@ def ship_by_value(obj) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8,
-                 delay_seconds: float = DELAY_SECONDS) -> DataFrame:
-    """One call per request row; returns the request columns plus the response fields.
+def response_schema(requests: DataFrame) -> StructType:
+    """The request columns plus the response fields."""
+    response = {f.name for f in RESPONSE_FIELDS}
+    return StructType([f for f in requests.schema.fields if f.name not in response] + RESPONSE_FIELDS)
 
-    Each of ``parallelism`` tasks waits ``delay_seconds`` after a call.
-    """
-    in_fields = [f for f in requests.schema.fields if f.name not in {f2.name for f2 in RESPONSE_FIELDS}]
-    out_schema = StructType(in_fields + RESPONSE_FIELDS)
-    names = [f.name for f in in_fields]
+
+def call_api(requests: DataFrame, transport: Transport, parallelism: int, delay_seconds: float) -> DataFrame:
+    """One call per request row whenever the result is computed, so it should be written at once."""
+    out_schema = response_schema(requests)
+    names = out_schema.names[:-len(RESPONSE_FIELDS)]
     ship_by_value(transport)
 
     def call_all(batches):
+        # Tasks take turns: each starts one call in the time that all together may start `parallelism`.
+        due = time.monotonic() + TaskContext.get().partitionId() % parallelism * delay_seconds
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
                 rec["attempt"] = 0 if pd.isna(rec.get("attempt")) else int(rec["attempt"])
+                time.sleep(max(0.0, due - time.monotonic()))
                 started = time.monotonic()
+                due = started + parallelism * delay_seconds
                 fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 try:
                     status, reason, body = transport(rec)
@@ -106,8 +112,6 @@ def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8
                 out.append({**{n: rec[n] for n in names}, "attempt": rec["attempt"],
                             "fetched_at": fetched, "status_code": status, "reason": reason,
                             "elapsed_ms": elapsed, "body": body})
-                if delay_seconds:
-                    time.sleep(delay_seconds)
             frame = pd.DataFrame(out, columns=out_schema.fieldNames())
             frame["status_code"] = frame["status_code"].astype("Int32")
             yield frame
@@ -117,28 +121,31 @@ def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8
 
 def fetch_with_retries(spark: SparkSession, requests: DataFrame, transport: Transport,
                        out_dir: str | None = None, max_rounds: int = 3, parallelism: int = 8,
-                       delay_seconds: float = DELAY_SECONDS) -> DataFrame:
-    """Fetch, then re-fetch failed or timed-out requests, up to ``max_rounds`` rounds.
+                       delay_seconds: float = DELAY_SECONDS, calls_per_write: int = 1_000) -> DataFrame:
+    """Call every request until it succeeds, ``max_rounds`` times at most; returns all landed responses.
 
-    Every round is landed as ``<out_dir>/round=<n>`` and read back before the
-    next one, which cuts the lineage (a lost executor never repeats earlier
-    rounds' calls) and fixes what the next round retries. Returns every
-    landed response of every round.
+    First attempts go before repeated ones. Responses that are in ``out_dir`` already count, so
+    a second run over the same requests calls only those that still lack a successful one.
+    Requests without an endpoint or key are left out.
     """
     checkpoint_root(spark)
-    root = (out_dir or fresh_folder(spark, "fetch_with_retries")).rstrip("/")
-    pending = requests.withColumn("attempt", F.lit(0))
-    landed = []
-    for n in range(max_rounds):
-        path = f"{root}/round={n:03d}"
-        fetch_by_key(pending, transport, parallelism, delay_seconds).write.parquet(path)
-        got = spark.read.parquet(path)
-        landed.append(got)
-        pending = got.where(~F.coalesce(F.col("status_code") == 200, F.lit(False))) \
-            .drop(*[f.name for f in RESPONSE_FIELDS]).withColumn("attempt", F.lit(n + 1))
-        if pending.isEmpty():
-            break
-    out = landed[0]
-    for df in landed[1:]:
-        out = out.unionByName(df)
-    return out
+    root, schema = out_dir or fresh_folder(spark, "fetch"), response_schema(requests)
+    callable_requests = requests.drop(*[f.name for f in RESPONSE_FIELDS]).na.drop(subset=KEY)
+    while True:
+        tables = RunTables(spark, root)
+        landed = tables.all_runs("responses", schema)
+        tried = landed.groupBy(*KEY).agg(F.count("*").cast("int").alias("attempt"),
+                                         F.max(F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("done"))
+        pending = callable_requests.join(tried, KEY, "left").na.fill({"attempt": 0, "done": False}) \
+            .where(~F.col("done") & (F.col("attempt") < max_rounds)).drop("done")
+        next_calls = pending.orderBy("attempt", *KEY).limit(calls_per_write)
+        if next_calls.isEmpty():
+            return landed
+        tables.add("responses", call_api(next_calls, transport, parallelism, delay_seconds))
+        tables.finish("responses")
+
+
+def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8,
+                 delay_seconds: float = DELAY_SECONDS, out_dir: str | None = None) -> DataFrame:
+    """Call every request once; returns the request columns plus the response fields, as landed."""
+    return fetch_with_retries(requests.sparkSession, requests, transport, out_dir, 1, parallelism, delay_seconds)

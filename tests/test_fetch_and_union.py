@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from capacity_engine.sources.fetch import fetch_by_key, fetch_with_retries
@@ -48,6 +49,17 @@ def test_union_batches_fills_missing_columns(spark):
         {("k1", None, 1): 2, ("k1", "x", 1): 1})
 
 
-def test_calls_are_spaced_by_the_delay(spark):
-    times = sorted(r.fetched_at for r in fetch_by_key(_requests(spark).limit(3), flaky, 1, delay_seconds=0.2).collect())
-    assert all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))
+@pytest.mark.parametrize("parallelism", [1, 4])
+def test_the_whole_job_keeps_one_rate(spark, parallelism):
+    times = sorted(r.fetched_at for r in fetch_by_key(_requests(spark), flaky, parallelism, delay_seconds=0.1).collect())
+    # 21 calls start at intervals of 0.1 s; with several tasks the last turn may not be full.
+    assert (times[-1] - times[0]).total_seconds() >= 0.1 * (len(times) - parallelism)
+
+
+def test_a_second_run_calls_only_what_is_missing(spark, scratch):
+    requests = _requests(spark)
+    first = fetch_by_key(requests, flaky, 2, 0, scratch)
+    assert first.count() == 21 and fetch_by_key(requests, flaky, 2, 0, scratch).count() == 21
+    more = requests.union(spark.createDataFrame([("time", "new"), ("time", None)], requests.schema))
+    rows = fetch_with_retries(spark, more, flaky, scratch, max_rounds=2, parallelism=2, delay_seconds=0, calls_per_write=2)
+    assert sorted((r.request_key, r.attempt) for r in rows.exceptAll(first).collect()) == [("17", 1), ("7", 1), ("boom", 1), ("new", 0)]

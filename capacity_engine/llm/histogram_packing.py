@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capacity_engine.llm.arrays import slices, words
+from capacity_engine.llm.arrays import gather, slices, words
 from capacity_engine.llm.packing import ids_of_worker
 from capacity_engine.session import fresh_folder
 
@@ -41,7 +41,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end: int)
         known, block, seen = ids_of_worker(shared.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches, "text", SLICE_BYTES):
             data, first, last, codes, bounds = words(batch["text"])
-            ids, size = known.of(data, first, last, codes)
+            # Each distinct word is looked up once.
+            codes, at, word = np.unique(codes, return_index=True, return_inverse=True)
+            ids, size = known.of(data, first[at], last[at], codes)
+            ids, size = gather(ids, (np.cumsum(size) - size)[word], size[word]), size[word]
             limits = np.concatenate([[0], np.cumsum(size)])[bounds]
             ids, total = np.insert(ids, limits[1:], end), np.diff(limits) + 1
             count = -(-total // capacity)

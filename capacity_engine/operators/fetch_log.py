@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from capacity_engine.functions import ntz_literal, parse_wall_clock
 from capacity_engine.operators.planning import history_cutoff
+from capacity_engine.sources.payloads import END
 
 AUDIT_COLUMNS = ["request_id", "endpoint", "request_key", "fetched_at", "status_code",
                  "reason", "elapsed_ms"]
@@ -62,7 +63,9 @@ def _string_field(v: Column, name: str) -> Column:
 def error_body_messages(fetch_log: DataFrame) -> DataFrame:
     """Kind of each logged body (empty, json, html, text) and its JSON error and message."""
     body = F.col("body")
-    parsed = F.try_parse_json(body)
+    # The parser stops after one value, so a mark behind the body shows whether anything follows it.
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
+    parsed = F.when(F.try_variant_get(whole, "$[1]", "string") == END, F.try_variant_get(whole, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     kind = (
         F.when(body.rlike(r"^\s*\z"), F.lit("empty"))

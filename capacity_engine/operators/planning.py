@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capacity_engine.functions import ntz_literal, planning_period_end, planning_period_start
+from capacity_engine.functions import (
+    normalize_project_number, ntz_literal, parse_wall_clock, planning_period_end, planning_period_start,
+)
 
 PLAN_COLUMNS = [
     "project_number", "task_key", "task_name", "plan_start", "plan_complete",
@@ -191,3 +193,25 @@ def plan_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     before, after = previous.select(*keys), current.select(*keys)
     return after.exceptAll(before).select(F.lit("added").alias("change"), *keys).unionByName(
         before.exceptAll(after).select(F.lit("removed").alias("change"), *keys))
+
+
+def task_versions(landed_tasks: DataFrame) -> DataFrame:
+    """Every version of each planned task, over all landings, with the time from and to which it was current.
+
+    A landing of a project is current until its next one. A version that stays the same over several
+    landings has one row; one that disappears and returns has two.
+    """
+    names = F.filter(F.col("task_users.user_name"), lambda name: name.isNotNull())
+    version = ["request_key", "task_key", "task_name", "plan_start", "plan_complete", "act_start", "assignees"]
+    seen = landed_tasks.select(
+        "request_key", "task_key", "task_name", *[parse_wall_clock(c).alias(c) for c in ("plan_start", "plan_complete", "act_start")],
+        F.when(F.size(names) > 0, F.array_join(F.array_sort(names), "; ")).alias("assignees"), "fetched_at").distinct()
+    in_time = Window.partitionBy("request_key").orderBy("fetched_at")
+    landings = landed_tasks.select("request_key", "fetched_at").distinct().select(
+        "*", F.row_number().over(in_time).alias("landing"), F.lead("fetched_at").over(in_time).alias("next_at"))
+    # Landings in a row and the places of a version's rows count up together, so their difference marks a run.
+    place = F.row_number().over(Window.partitionBy(*version).orderBy("landing"))
+    runs = seen.join(landings, ["request_key", "fetched_at"]).withColumn("run", F.col("landing") - place)
+    return runs.groupBy(*version, "run").agg(
+        F.min("fetched_at").alias("valid_from"), F.max_by("next_at", "landing").alias("valid_to")).select(
+        "request_key", normalize_project_number("request_key").alias("project_number"), *version[1:], "valid_from", "valid_to")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capacity_engine.functions import normalize_project_number, ntz_literal, period_label
+from capacity_engine.functions import normalize_project_number, ntz_literal, parse_wall_clock, period_label
 from capacity_engine.operators.planning import period_bounds
 
 
@@ -49,6 +49,23 @@ def capacity_forecast(plan: DataFrame, calendar: DataFrame, as_of: datetime) ->
         "planned_hours", "available_hours")
 
 
+def staff_utilisation(named_entries: DataFrame, calendar: DataFrame, as_of: datetime) -> DataFrame:
+    """Available, logged and internal hours of each person for every half-month before ``as_of``.
+
+    Both sides are summed before they meet. Hours for the client "Internal" are no client work.
+    """
+    today, period = ntz_literal(as_of.date()), ["user_name", "period_start"]
+    staff = calendar.where((F.col("day") < today) & F.col("user_name").isNotNull()).groupBy(
+        "user_name", half_month("day").alias("period_start")).agg(_available())
+    internal = F.when(F.lower("client_name") == "internal", F.col("actual_hours"))
+    logged = named_entries.withColumn("day", parse_wall_clock("work_date")).where(F.col("day") < today).groupBy(
+        "user_name", half_month("day").alias("period_start")).agg(
+        F.sum("actual_hours").alias("logged_hours"), F.sum(internal).alias("internal_hours"))
+    both = staff.join(logged, period, "left").na.fill(0.0, ["logged_hours", "internal_hours"])
+    share = (F.col("logged_hours") - F.col("internal_hours")) / F.when(F.col("available_hours") > 0, F.col("available_hours"))
+    return both.select(*period, "available_hours", "logged_hours", "internal_hours", share.alias("utilisation"))
+
+
 def finished_task_review(assignments: DataFrame, estimates: DataFrame, entries: DataFrame) -> DataFrame:
     """Days late, estimated and logged hours of every finished task.
 

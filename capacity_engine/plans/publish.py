@@ -22,7 +22,8 @@ from capacity_engine.plans import jobs
 from capacity_engine.plans.ingest import land_new_responses
 from capacity_engine.plans.landing import Landing
 from capacity_engine.session import checkpoint_root, fresh_folder
-from capacity_engine.sources.landed import read_landed
+from capacity_engine.sources.landed import read_landed, union_batches
+from capacity_engine.sources.payloads import parse_payloads
 from capacity_engine.sources.scans import time_entries_raw
 from capacity_engine.sources.tables import RunTables
 
@@ -173,6 +174,19 @@ def run_from_responses(spark: SparkSession, landing_dir: str, params: PlanParams
     return publish_run(Landing(spark, landing_dir, landed), params, tables)
 
 
+def task_history(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of each planned task, those in raw API responses included; returns the table.
+
+    The plan of an earlier day consists of the versions whose time holds that day.
+    """
+    tables = _tables(spark, out_dir, "history")
+    fetched = parse_payloads(read_landed(spark, landing_dir, "api_responses"), "project")
+    history = tables.add("task_history", planning.task_versions(union_batches(
+        read_landed(spark, landing_dir, "project_tasks"), fetched)))
+    tables.finish("task_history")
+    return history
+
+
 def _run_dates(start: dt.date, end: dt.date) -> list[dt.date]:
     """The 1st and the 15th of every month in [start, end]."""
     out, d = [], start.replace(day=1)

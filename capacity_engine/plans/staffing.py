@@ -24,6 +24,12 @@ def capacity_forecast(spark: SparkSession, landing_dir: str, params: PlanParams
     return staffing.capacity_forecast(land.plan(params), land.raw("staff_calendar"), params.as_of)
 
 
+def staff_utilisation(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """Share of each person's available time that went into client work, by past half-month."""
+    land = Landing(spark, landing_dir)
+    return staffing.staff_utilisation(land.estimate_chain["named_entries"], land.raw("staff_calendar"), params.as_of)
+
+
 def finished_task_review(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How far finished tasks ran over their estimates and dates."""
     land = Landing(spark, landing_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capacity_engine.operators import planning, reporting, staffing
+from capacity_engine.operators import forecasts, planning, reporting, staffing
 from capacity_engine.params import PlanParams
 from capacity_engine.plans.landing import Landing
 from capacity_engine.sources import scans
@@ -24,6 +24,17 @@ def capacity_forecast(spark: SparkSession, landing_dir: str, params: PlanParams
     return staffing.capacity_forecast(land.plan(params), land.raw("staff_calendar"), params.as_of)
 
 
+def delivery_forecast(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """When each open task will be done, so that late deliveries show early."""
+    land = Landing(spark, landing_dir)
+    return forecasts.delivery_forecast(land.plan(params), land.raw("staff_calendar"), params.as_of)
+
+
+def service_demand_forecast(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """Hours each service will need in the coming half-months, much of which isn't planned yet."""
+    return forecasts.service_demand_forecast(scans.scan_time_entries(Landing(spark, landing_dir).sheets), params.as_of)
+
+
 def staff_utilisation(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Share of each person's available time that went into client work, by past half-month."""
     land = Landing(spark, landing_dir)

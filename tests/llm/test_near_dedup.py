@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from capacity_engine.llm.components import connected_components
-from capacity_engine.llm.embedding_dedup import linked_vectors
+from capacity_engine.llm.embedding_dedup import WINDOW, linked_vectors, prefix_bits
 from capacity_engine.llm.near_dedup import bag_signatures, bags, near_duplicates
 
 
@@ -134,3 +134,15 @@ def test_pairs_in_a_dense_topic_are_linked(spark):
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     got = {r.vec_id: r.n_links for r in linked_vectors(rows).collect()}
     assert expected.sum() >= 1200 and [got[k] for k in range(len(vectors))] == expected.tolist()
+
+
+def test_only_dense_topics_share_long_prefixes():
+    """Made-up vectors: hardly any ordinary one shares its prefix with more than a window, most of a dense topic do."""
+    rng = np.random.default_rng(6)
+    ordinary = rng.standard_normal((20_000, 64))
+    topic = np.eye(1, 64) * 20 + rng.standard_normal((20_000, 64))
+    for vectors, least, most in ((ordinary, 0, 0.02), (topic, 0.5, 1)):
+        bits = prefix_bits(len(vectors), WINDOW)
+        sides = vectors @ rng.standard_normal((64, bits)) > 0
+        _, where, size = np.unique(sides @ (1 << np.arange(bits)), return_inverse=True, return_counts=True)
+        assert least <= (size[where] > WINDOW).mean() <= most

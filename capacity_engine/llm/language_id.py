@@ -17,15 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_engine.llm.arrays import SpanHash, mix, slices
+from capacity_engine.llm.arrays import SpanHash, mix, rows_of, slices
 
 ORDER = 4
 DISCOUNT = 0.75
 MARGIN = 1.25  # of the limit above the cost of known texts
 SAMPLE_ROWS = 1_000  # labelled texts that the models learn from, about; the driver holds them
 LEAST_ROWS = 25  # texts of each language, about, however many languages there are
-SAMPLE_LETTERS = 2_500  # characters of a text that the models learn from
+SAMPLE_LETTERS = 2_500  # characters of each of these texts, from its first letter on
 SLICE_BYTES = 2 << 20
+CELLS = 4 << 20  # letters times languages that are scored at once
 UNKNOWN = "und"
 
 
@@ -61,11 +62,20 @@ class Models:
     def entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per letter of each text under each language, and the number of letters."""
         symbols, bounds = letter_hashes(texts)
-        hashes = SpanHash(symbols)
-        place = np.arange(len(symbols))
-        room = place - np.repeat(bounds[:-1], np.diff(bounds))
-        total = np.zeros((len(symbols), len(self.languages)), np.float32)
-        left = place
+        hashes, size = SpanHash(symbols), np.diff(bounds)
+        room = np.arange(len(symbols)) - np.repeat(bounds[:-1], size)
+        sums = np.zeros((len(texts), len(self.languages)))
+        stretch = max(1, CELLS // len(self.languages))  # however long a text is, and however many languages there are
+        for first in range(0, len(symbols), stretch):
+            place = np.arange(first, min(first + stretch, len(symbols)))
+            row = rows_of(place, bounds)
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            sums[row[starts]] -= np.add.reduceat(self.log_chances(hashes, place, room), starts, dtype=np.float64)
+        return sums / np.maximum(size, 1)[:, None], size
+
+    def log_chances(self, hashes: SpanHash, place: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Log-probability of the letter at each of these neighbouring places, under each language."""
+        total, first, left = np.zeros((len(place), len(self.languages)), np.float32), place[0], place
         for order in range(ORDER, 0, -1):
             fits = room[left] >= order - 1
             here, later = left[fits], left[~fits]
@@ -73,20 +83,18 @@ class Models:
             code = hashes.of(here - order + 1, here + 1)
             at = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
             known = keys[at] == code
-            total[here[known]] += values[at[known]]
+            total[here[known] - first] += values[at[known]]
             here = here[~known]
             if order > 1 and len(here):
                 keys, values = self.contexts[order - 1]
                 code = hashes.of(here - order + 1, here)
                 at = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
                 weighted = keys[at] == code
-                total[here[weighted]] += values[at[weighted]]
+                total[here[weighted] - first] += values[at[weighted]]
             elif len(here):
-                total[here] += self.floor
+                total[here - first] += self.floor
             left = np.concatenate([here, later]) if order > 1 else here
-        sums = np.concatenate([np.zeros((1, total.shape[1])), np.cumsum(total, 0, dtype=np.float64)])[bounds]
-        size = np.diff(bounds)
-        return -np.diff(sums, axis=0) / np.maximum(size, 1)[:, None], size
+        return total
 
     def leeway(self, size: np.ndarray) -> np.ndarray:
         """How far chance can raise the cost per letter of a text with so many letters."""
@@ -166,29 +174,31 @@ def labelled_sample(docs: DataFrame, label: Column, rows: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
 
-def sample_of_each(docs: DataFrame, rows: int) -> DataFrame:
+def sample_of_each(docs: DataFrame, rows: int, letters: int) -> DataFrame:
     """``text`` and ``lang`` of about ``rows`` labelled texts, as many of each language; of a rare one, all."""
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = docs.groupBy("lang").agg(F.count("*").alias("size"))
     each = max(LEAST_ROWS, rows // max(1, sizes.count()))
     place = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(1 << 53)) / float(1 << 53)
     # Texts count from their first letter on, so that none is left without one.
-    text = F.regexp_replace("text", r"^\P{L}+", "").substr(1, SAMPLE_LETTERS)
+    text = F.regexp_replace("text", r"^\P{L}+", "").substr(1, letters)
     return docs.join(F.broadcast(sizes), "lang").where(place * F.col("size") < each).select(text.alias("text"), "lang")
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
+                      sample_letters: int = SAMPLE_LETTERS) -> DataFrame:
     """The language of each text.
 
     Models learn from about ``sample_rows`` rows of ``labelled`` (``doc_id``, ``text``,
-    ``lang``), shared evenly among the languages. A text is accepted unless its cross-entropy is well above that of texts
-    known to be in the language; short texts get more leeway. ``docs`` gives ``doc_id``
+    ``lang``), shared evenly among the languages, and from ``sample_letters`` characters of
+    each. Every text is scored whole. It is accepted unless its cross-entropy is well above
+    that of texts known to be in the language; short texts get more leeway. ``docs`` gives ``doc_id``
     and ``text``; other columns are ignored, and ids are not looked at. A null text or
     one without a letter is ``und`` and not accepted, and so is every text if there is
     nothing to learn from. Returns ``doc_id``, ``lang_pred``, ``score`` (the share of the
     likelihood that the language has, 0 to 1), ``entropy`` and ``accepted``.
     """
-    sample = sample_of_each(labelled, sample_rows).toPandas()
+    sample = sample_of_each(labelled, sample_rows, sample_letters).toPandas()
     models = fit_with_limits(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
     shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the sample
 

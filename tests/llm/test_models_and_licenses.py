@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +39,46 @@ def test_rare_languages_are_learned(spark, data_root):
     assert len(found) > 30 and (found["lang_pred"] == "es").mean() > 0.95
 
 
-def test_models_are_distributions():
-    texts = ["abab cab", "bac abba", "xyzzy zyx", "zzy xyx"]
-    models = language_id.fit(texts, ["one", "one", "two", "two"])
-    letters = sorted(set("".join(texts)) | {"?"})
-    for context in ("ab", "zz", "", "?a"):
-        # Chances of the next letter, with all letters never seen as one, add up to one.
-        total = np.zeros(2)
-        for letter in letters:
-            longer, size = models.entropy(pa.array([context + letter]))
-            shorter, before = models.entropy(pa.array([context]))
-            if size[0] > before[0]:
-                total += np.exp(shorter[0] * before[0] - longer[0] * size[0])
-        assert (total < 1.3).all() and (total > 0.7).all()
+def chance(texts: list[str], alphabet: int, before: str, letter: str) -> float:
+    """Interpolated Kneser-Ney by its definition, counted anew from one language's texts."""
+    size = len(before) + 1
+    found = [(text[k - 1:k], text[k:k + size]) for text in texts for k in range(len(text) - size + 1)]
+    grams = [g for _, g in found] if size == language_id.ORDER else [g for p, g in {x for x in found if x[0]}]
+    after = [g[-1] for g in grams if g[:-1] == before]
+    lower = chance(texts, alphabet, before[1:], letter) if before else 1 / alphabet
+    if not after:
+        return lower
+    cut = language_id.DISCOUNT
+    return max(after.count(letter) - cut, 0) / len(after) + cut * len(set(after)) / len(after) * lower
+
+
+def test_models_equal_their_definition(monkeypatch):
+    """Made-up words of few letters; texts are scored in stretches shorter than they are."""
+    rng = random.Random(7)
+    texts = {name: ["".join(rng.choices(kinds, k=30)).strip() for _ in range(6)] for name, kinds in (("one", "aabc d "), ("two", "abbxy "))}
+    texts = {name: [" ".join(t.split()) for t in some] for name, some in texts.items()}
+    models = language_id.fit([t for some in texts.values() for t in some], [name for name, some in texts.items() for _ in some])
+    assert models.alphabet == len(set("abcdxy ")) + 1
+    monkeypatch.setattr(language_id, "CELLS", 14)
+    asked = ["abc dab", "", "xyxyb", "q", "a qab", "dcba" * 9]
+    entropy, size = models.entropy(pa.array(asked))
+    assert size.tolist() == [len(t) for t in asked]
+    for k, text in enumerate(asked):
+        for column, name in enumerate(models.languages):
+            cost = -sum(np.log(chance(texts[name], models.alphabet, text[max(0, i - language_id.ORDER + 1):i], text[i])) for i in range(len(text)))
+            assert np.isclose(entropy[k, column] * len(text), cost, rtol=1e-4)
+
+
+def test_memory_is_bounded_for_many_languages():
+    """A hundred made-up languages and a text of a million letters."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(100)]
+    models = language_id.fit(texts, [f"l{k}" for k in range(100)])
+    tracemalloc.start()
+    entropy, _ = models.entropy(pa.array(["".join(rng.choices("abcdefgh ", k=1000)) * 1000]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.isfinite(entropy).all() and peak < 250 << 20
 
 
 def test_odd_texts_have_a_language(spark):

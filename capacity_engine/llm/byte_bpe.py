@@ -13,6 +13,7 @@ import base64
 import functools
 import heapq
 import os
+import tempfile
 from collections.abc import Iterator
 
 import duckdb
@@ -31,6 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SLICE_BYTES = 4 << 20
 LONG_WORD = 200  # bytes
 WORDS_AT_ONCE = 32_768  # in a query, whose steps slow down once its tables leave the processor's cache
+IDS_AT_ONCE = 1 << 18  # that are decoded in a query
 KNOWN_BYTES = 200 << 20  # of encoded parts a worker keeps before it starts anew
 
 # White space beyond ASCII: texts that hold it are split as a whole.
@@ -55,6 +57,11 @@ SELECT word, list(id ORDER BY pos) AS ids, string_agg(hex, '' ORDER BY pos) AS d
 FROM step JOIN vocabulary USING (id) WHERE NOT open GROUP BY word ORDER BY word
 """
 
+DECODE = """
+SELECT string_agg(hex, '' ORDER BY pos) AS decoded
+FROM tokens JOIN vocabulary USING (id) GROUP BY part ORDER BY part
+"""
+
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file: one base64 token and its rank a line."""
@@ -98,25 +105,43 @@ class WordEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.length = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.length[list(ranks.values())] = [len(t) for t in ranks]
         pairs = [(ranks[t[:k]] * 65536 + ranks[t[k:]], rank) for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
+        spill = os.path.join(tempfile.gettempdir(), f"byte-bpe-{os.getpid()}")
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "256MB", "temp_directory": spill})
         for name, columns, kinds in (("merges", zip(*pairs), ("pair", "rank")),
                                      ("vocabulary", ((t.hex() for t in ranks), ranks.values()), ("hex", "id"))):
             self.con.register("given", pa.table(dict(zip(kinds, map(pa.array, map(list, columns))))))
             self.con.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for."""
+        out = []
+        for first in range(0, len(ids), IDS_AT_ONCE):
+            some = ids[first:first + IDS_AT_ONCE]
+            pos = np.arange(len(some))
+            self.con.register("tokens", pa.table({"part": pos // 1024, "pos": pos, "id": some}))
+            out += self.con.sql(DECODE).to_arrow_table()["decoded"].to_pylist()
+        return bytes.fromhex("".join(out))
+
     def encode(self, distinct: list[bytes]) -> list[tuple[list[int], bytes]]:
         """Ids of each word, and the bytes that the ids stand for."""
-        out = {}
-        merged = []
+        out, merged, settled = {}, [], {}
         for word in distinct:
             if word in self.ranks:
-                out[word] = [self.ranks[word]], word
+                settled[word] = [self.ranks[word]]
             elif len(word) > LONG_WORD:
-                out[word] = merge_long(word, self.ranks), word
+                settled[word] = merge_long(word, self.ranks)
             else:
                 merged.append(word)
+        if settled:
+            ids = np.array([i for found in settled.values() for i in found])
+            decoded, end = self.decode(ids), 0
+            for word, found in settled.items():
+                size = int(self.length[found].sum())
+                out[word], end = (found, decoded[end:end + size]), end + size
         for words in (merged[k:k + WORDS_AT_ONCE] for k in range(0, len(merged), WORDS_AT_ONCE)):
             size = np.array([len(w) for w in words])
             pos = np.arange(size.sum())

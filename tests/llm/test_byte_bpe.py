@@ -4,7 +4,7 @@ import random
 import pytest
 import tiktoken
 
-from capacity_engine.llm.byte_bpe import SPLIT, encode_texts, merge_long, read_ranks
+from capacity_engine.llm.byte_bpe import SPLIT, WordEncoder, encode_texts, merge_long, read_ranks
 
 RANK_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -45,3 +45,12 @@ def test_long_words_are_merged_in_the_same_order(reference):
 
 def test_no_rows(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), RANK_FILE).count() == 0
+
+
+def test_bytes_come_from_the_ids(reference, monkeypatch):
+    """Words that are one token, long, or merged by the query: with a wrong vocabulary, all decode wrongly."""
+    monkeypatch.setattr("capacity_engine.llm.byte_bpe.IDS_AT_ONCE", 100)
+    encoder, words = WordEncoder(reference[1]), [b" the", b"ab" * 4000, b"xqzjk", b"a"]
+    assert [decoded for _, decoded in encoder.encode(words)] == words
+    encoder.con.execute("UPDATE vocabulary SET hex = upper(repeat('2e', length(hex) // 2))")
+    assert [decoded for _, decoded in encoder.encode(words)] == [b"." * len(w) for w in words]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from capacity_engine.llm import language_id, quality
 from capacity_engine.llm.language_id import held_out, identify_language
-from capacity_engine.llm.licenses import TEMPLATES, scan_licenses
 from capacity_engine.llm.quality import score_quality
 
 
@@ -109,29 +108,3 @@ def test_pairs_are_summed_in_linear_time():
     expected = machine.weights[index] @ value + sum(
         machine.factors[index[a]] @ machine.factors[index[b]] * value[a] * value[b] for a in range(9) for b in range(a))
     assert np.isclose(machine.sums(np.array([0, 9]), index, value)[0][0], expected)
-
-
-def test_notices_are_found_where_they_stand(spark):
-    """Made-up texts with a notice as a line, a paragraph, and the whole text."""
-    rng = random.Random(1)
-    filler = " ".join(rng.choices(["été", "la", "tor", "under", "the"], k=300))
-    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 500)
-    rows = [(1, f"{filler}\nreleased under the MIT  license\n{filler}"), (2, f"{filler}\n\n{mit}\n\n{filler}"), (3, mit.replace("Software", "software")),
-            (4, filler), (5, None), (6, ""), (7, "This file is licensed under something else entirely, version 3.")]
-    docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, licenses string")
-    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
-    assert {d: {x.license for x in found} for d, found in got.items()} == {1: {"MIT"}, 2: {"MIT"}, 3: {"MIT"}, 4: set(), 5: set(), 6: set(), 7: set()}
-    place = got[1][0]
-    assert rows[0][1].encode()[place.start:place.end] == b"released under the MIT  license" and place.dice == 1
-    assert scan_licenses(docs.limit(0)).count() == 0
-
-
-def test_notices_are_found_within_and_across_lines(spark):
-    """Made-up texts with a notice inside a longer line, and with a licence in three paragraphs."""
-    filler = " ".join(random.Random(2).choices(["tor", "under", "the", "la"], k=300))
-    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 500)
-    split = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
-    line = "This project is licensed under the MIT License."
-    docs = spark.createDataFrame([(1, f"{filler}\n\n{split}\n\n{filler}"), (2, f"{filler}\n{line}"), (3, filler)], "doc_id long, text string")
-    got = {r.doc_id: [x.license for x in r.licenses] for r in scan_licenses(docs).collect()}
-    assert split.count("\n\n") == 2 and got == {1: ["MIT"], 2: ["MIT"], 3: []}

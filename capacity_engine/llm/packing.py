@@ -2,7 +2,8 @@
 
 A solution is a set of sequences. Crossover injects well-filled sequences of one
 solution into another, takes out the sequences that hold the same pieces, and puts the
-displaced pieces where they fit best. Each island evolves its own share of the pieces.
+displaced pieces where they fit best: first together into new full sequences, then each where
+least room is left. Each island evolves its own share of the pieces.
 Sequences that are full settle; the pieces of the others move on to fewer islands,
 together with the islands' best patterns, until little room is left.
 """
@@ -31,7 +32,8 @@ from capacity_engine.session import checkpoint_root
 CAPACITY = 2048
 END = 0  # id that closes a document
 ISLAND = 4_000  # pieces, about
-POPULATION, GENERATIONS = 5, 8
+ISLANDS_A_TASK = 16  # at most, about
+POPULATION, GENERATIONS = 6, 20
 ELITES = 64  # patterns that an island passes on
 SLICE_BYTES = 4 << 20
 KNOWN_IDS = 30_000_000  # ids of distinct words a worker keeps before it starts anew
@@ -95,7 +97,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
         known = ids_of_worker(shared.value)
         for batch in slices(batches, "text", SLICE_BYTES):
             data, start, end, codes, bounds = words(batch["text"])
-            ids, size = known.of(data, start, end, codes)
+            # Each distinct word is looked up once.
+            codes, first, word = np.unique(codes, return_index=True, return_inverse=True)
+            ids, size = known.of(data, start[first], end[first], codes)
+            ids, size = gather(ids, (np.cumsum(size) - size)[word], size[word]), size[word]
             limits = np.concatenate([[0], np.cumsum(size)])[bounds]
             total = np.diff(limits) + 1
             ids = np.insert(ids, limits[1:], END)
@@ -136,16 +141,58 @@ def best_fit(bins: Sequences, items: list[int], length: list[int], capacity: int
     return bins
 
 
-def inject(bins: Sequences, genes: Sequences, length: list[int], capacity: int) -> Sequences:
-    """Crossover: the genes as they are, the bins that share none of their pieces, and the rest fitted in."""
+def fill(items: list[int], length: list[int], capacity: int, rng: random.Random) -> tuple[Sequences, list[int]]:
+    """Full bins made of the items, and the items that are left.
+
+    The longest item opens a bin. One item or a pair that fills it exactly closes it, any
+    pair of those that do; while there is none, the longest item that fits goes in.
+    """
+    spare: list[list[int]] = [[] for _ in range(capacity + 1)]
+    for item in items:
+        spare[length[item]].append(item)
+    count = np.array([len(same) for same in spare])
+
+    def take(n: int) -> int:
+        count[n] -= 1
+        return spare[n].pop()
+
+    full, left = [], []
+    for longest in sorted({length[item] for item in items}, reverse=True):
+        while count[longest]:
+            b, room = [take(longest)], capacity - longest
+            while room:
+                sizes = [room] if count[room] else []
+                if not sizes:
+                    some = count[1:room] > 0
+                    pairs = np.flatnonzero(some & some[::-1]) + 1
+                    pairs = pairs[(2 * pairs != room) | (count[pairs] > 1)]
+                    if len(pairs):
+                        one = int(pairs[rng.randrange(len(pairs))])
+                        sizes = [one, room - one]
+                    else:
+                        sizes = (np.flatnonzero(count[1:room])[-1:] + 1).tolist()
+                if not sizes:
+                    break
+                b += map(take, sizes)
+                room -= sum(sizes)
+            if room:
+                left += b
+            else:
+                full.append(b)
+    return full, left
+
+
+def inject(bins: Sequences, genes: Sequences, length: list[int], capacity: int, rng: random.Random) -> Sequences:
+    """Crossover: the genes as they are, the full bins that share none of their pieces, and the rest fitted in."""
     taken = {i for gene in genes for i in gene}
     clean, displaced = list(genes), []
     for b in bins:
-        if taken.isdisjoint(b):
+        if taken.isdisjoint(b) and sum(length[i] for i in b) == capacity:
             clean.append(b)
         else:
             displaced += [i for i in b if i not in taken]
-    return best_fit(clean, displaced, length, capacity)
+    full, left = fill(displaced, length, capacity, rng)
+    return best_fit(clean + full, left, length, capacity)
 
 
 def instances(patterns: list[tuple[int, ...]], length: list[int]) -> Sequences:
@@ -164,21 +211,20 @@ def evolve(length: list[int], capacity: int, patterns: list[tuple[int, ...]], se
     def fitness(bins: Sequences) -> tuple[int, int]:
         return -len(bins), sum(sum(length[i] for i in b) ** 2 for b in bins)
 
-    lowest = -(-sum(length) // capacity)
+    # No two pieces over half a sequence share one.
+    lowest = max(-(-sum(length) // capacity), sum(2 * n > capacity for n in length))
     people = [best_fit([], items, length, capacity)]
     if len(people[0]) > lowest:
-        people.append(best_fit(instances(patterns, length), [], length, capacity))
-        people[-1] = inject(people[0], people[-1], length, capacity)
+        people.append(inject(people[0], instances(patterns, length), length, capacity, rng))
         while len(people) < POPULATION:
-            early = rng.sample(items, len(items) // 3)
-            people.append(inject(people[0], best_fit([], early, length, capacity), length, capacity))
+            people.append(inject([items], [], length, capacity, rng))
     for _ in range(GENERATIONS):
         people.sort(key=fitness, reverse=True)
         if len(people[0]) <= lowest:
             break
         giver, taker = rng.sample(people[:-1], 2)
-        full = sorted(giver, key=lambda b: -sum(length[i] for i in b))[:len(giver) // 2]
-        people[-1] = inject(taker, rng.sample(full, -(-len(full) // 2)), length, capacity)
+        genes = [b for b in giver if sum(length[i] for i in b) == capacity]
+        people[-1] = inject(taker, rng.sample(genes, len(genes) // 2), length, capacity, rng)
     return max(people, key=fitness)
 
 
@@ -225,7 +271,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in left.schema)
         number = F.pmod(F.xxhash64("doc_id", "piece", F.lit(epoch)), F.lit(islands))
         # An island takes long for its few bytes, so Spark must not merge partitions by their size.
-        packed = left.withColumn("island", number).repartition(islands, "island").groupBy("island").applyInPandas(
+        tasks = max(math.ceil(islands / ISLANDS_A_TASK), min(islands, 4 * left.sparkSession.sparkContext.defaultParallelism))
+        packed = left.withColumn("island", number).repartition(tasks, "island").groupBy("island").applyInPandas(
             island_packer(capacity, islands, first, last), f"{kinds}, sequence_id long, offset long").checkpoint()
         settled.append(packed.where("sequence_id >= 0").select(*columns, "sequence_id", "offset"))
         left = packed.where("sequence_id < 0").select(*columns, "elites")

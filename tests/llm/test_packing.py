@@ -59,7 +59,31 @@ def test_crossover_keeps_every_piece_once():
     length = [rng.randrange(1, 90) for _ in range(300)]
     one = packing.best_fit([], list(range(300)), length, 100)
     two = packing.best_fit([], rng.sample(range(300), 200), length, 100)
-    child = packing.inject(one, two[:40], length, 100)
+    child = packing.inject(one, two[:40], length, 100, rng)
     assert sorted(i for b in child for i in b) == list(range(300))
     assert all(b in child or any(set(b) < set(c) for c in child) for b in two[:40])
     assert max(sum(length[i] for i in b) for b in child) <= 100
+
+
+def test_search_beats_best_fit():
+    """Three pieces fill each of 1,300 sequences exactly; best fit alone needs about 70 more."""
+    rng = random.Random(5)
+    length = []
+    for _ in range(1300):
+        one = rng.randrange(780, 1000)
+        two = rng.randrange((2048 - one) // 2 - 200, (2048 - one) // 2)
+        length += [one, two, 2048 - one - two]
+    rng.shuffle(length)
+    bins = packing.evolve(length, 2048, [], 1)
+    assert sorted(i for b in bins for i in b) == list(range(3900))
+    assert max(sum(length[i] for i in b) for b in bins) <= 2048
+    assert len(packing.best_fit([], list(range(3900)), length, 2048)) > 1340 and len(bins) <= 1303
+
+
+def test_full_bins_hold_each_piece_once():
+    """Odd sets: equal pieces, pairs of equal halves, pieces of one, and none at all."""
+    rng = random.Random(6)
+    for length in ([], [10] * 7, [5] * 5, [1] * 33, [4, 3, 3, 6, 2, 2], [rng.randrange(1, 11) for _ in range(200)]):
+        full, left = packing.fill(list(range(len(length))), length, 10, rng)
+        assert sorted([i for b in full for i in b] + left) == list(range(len(length)))
+        assert all(sum(length[i] for i in b) == 10 for b in full)

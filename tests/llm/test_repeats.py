@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from capacity_engine.llm.repeats import by_document, cut_pieces, found_in, span_codes
 from capacity_engine.llm.run_index import drop_repeated_bytes, find_in_index
 from capacity_engine.llm.substring_dedup import drop_repeated_passages
 
@@ -97,3 +98,24 @@ def test_index_finds_windows_of_smaller_documents_only():
         first[w] = min(first.get(w, d), d)
     got = find_in_index(np.concatenate(pieces), np.array([len(p) for p in pieces]), doc, 8)
     assert got.tolist() == [bool(first[w] < d) for d, w in windows]
+
+
+def test_pieces_are_few_and_equal_windows_share_a_key():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(97, 123, 3000).astype(np.uint8)
+    text = np.concatenate([rng.integers(97, 123, 777).astype(np.uint8), passage])
+    keys = []
+    for symbols in (passage, text):
+        key, _, _, count = cut_pieces(symbols, np.array([0, len(symbols)]), 50, 28)
+        assert len(key) < len(symbols) / 14
+        keys.append(np.repeat(key, count))
+    assert (keys[0] == keys[1][777:]).all()
+
+
+def test_pieces_found_travel_in_one_row_for_each_part():
+    doc = np.arange(5000) % 1000 - 3
+    codes = span_codes(np.arange(5000), np.full(5000, 128), 2, 77)
+    sent = found_in(doc, codes, 8)
+    assert sent.num_rows == 8
+    rows = [r for b in by_document([sent]) for r in b.to_pylist()]
+    assert {r["doc_id"]: sorted(np.frombuffer(r["spans"], np.int64)) for r in rows} == {d: sorted(codes[doc == d]) for d in set(doc)}

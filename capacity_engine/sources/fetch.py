@@ -5,8 +5,9 @@ columns a transport needs). They are spread over ``parallelism`` tasks, each
 of which waits so long between its calls that all tasks together start at most
 one call every ``delay_seconds``. A transport failure becomes a row (null status,
 the error as reason) instead of failing the job. Responses are landed after every
-``calls_per_write`` calls; a run that stopped goes on from there if it is started
-again with the same folder, and calls only what is still missing.
+``calls_per_write`` calls, or after more of them where that takes less than a
+minute; a run that stopped goes on from there if it is started again with the same
+folder, and calls only what is still missing.
 """
 
 from __future__ import annotations
@@ -65,6 +66,8 @@ class HttpTransport:
 # Time between the starts of two calls, so that a run stays below the API's quota by default.
 DELAY_SECONDS = 2.8
 KEY = ["endpoint", "request_key"]
+# Quicker writes are followed by larger ones, so that a fast run doesn't spend its time on writing.
+SECONDS_PER_WRITE = 60
 
 
 def ship_by_value(obj) -> None:
@@ -130,19 +133,26 @@ def fetch_with_retries(spark: SparkSession, requests: DataFrame, transport: Tran
     """
     checkpoint_root(spark)
     root, schema = out_dir or fresh_folder(spark, "fetch"), response_schema(requests)
-    callable_requests = requests.drop(*[f.name for f in RESPONSE_FIELDS]).na.drop(subset=KEY)
+    callable_requests = requests.drop(*[f.name for f in RESPONSE_FIELDS]).na.drop(subset=KEY).checkpoint()
     while True:
+        started = time.monotonic()
         tables = RunTables(spark, root)
         landed = tables.all_runs("responses", schema)
         tried = landed.groupBy(*KEY).agg(F.count("*").cast("int").alias("attempt"),
                                          F.max(F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("done"))
         pending = callable_requests.join(tried, KEY, "left").na.fill({"attempt": 0, "done": False}) \
             .where(~F.col("done") & (F.col("attempt") < max_rounds)).drop("done")
-        next_calls = pending.orderBy("attempt", *KEY).limit(calls_per_write)
-        if next_calls.isEmpty():
+        place = F.xxhash64(*KEY)
+        least = pending.groupBy("attempt").agg(F.count("*").alias("calls"), F.min(place).alias("place")).orderBy("attempt").first()
+        if least is None:
             return landed
+        # An even share of the requests with the fewest attempts, without sorting them.
+        shares = -(-least["calls"] // calls_per_write)
+        next_calls = pending.where((F.col("attempt") == least["attempt"]) & (F.pmod(place, F.lit(shares)) == least["place"] % shares))
         tables.add("responses", call_api(next_calls, transport, parallelism, delay_seconds))
         tables.finish("responses")
+        if time.monotonic() - started < SECONDS_PER_WRITE:
+            calls_per_write *= 2
 
 
 def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8,

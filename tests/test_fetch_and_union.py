@@ -1,5 +1,6 @@
 """Rate-bounded fetching with an injected transport, retries, and batch union."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -63,3 +64,10 @@ def test_a_second_run_calls_only_what_is_missing(spark, scratch):
     more = requests.union(spark.createDataFrame([("time", "new"), ("time", None)], requests.schema))
     rows = fetch_with_retries(spark, more, flaky, scratch, max_rounds=2, parallelism=2, delay_seconds=0, calls_per_write=2)
     assert sorted((r.request_key, r.attempt) for r in rows.exceptAll(first).collect()) == [("17", 1), ("7", 1), ("boom", 1), ("new", 0)]
+
+
+def test_quick_calls_are_landed_in_few_writes(spark, scratch):
+    requests = spark.range(400).selectExpr("'time' AS endpoint", "concat(id, 'x') AS request_key")
+    rows = fetch_with_retries(spark, requests, flaky, scratch, parallelism=2, delay_seconds=0, calls_per_write=5)
+    assert rows.count() == rows.select("request_key").distinct().count() == 400
+    assert len(os.listdir(f"{scratch}/responses")) < 10

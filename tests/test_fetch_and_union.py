@@ -71,3 +71,11 @@ def test_quick_calls_are_landed_in_few_writes(spark, scratch):
     rows = fetch_with_retries(spark, requests, flaky, scratch, parallelism=2, delay_seconds=0, calls_per_write=5)
     assert rows.count() == rows.select("request_key").distinct().count() == 400
     assert len(os.listdir(f"{scratch}/responses")) < 10
+
+
+def test_first_attempts_go_before_repeated_ones(spark, scratch):
+    requests = spark.range(60).selectExpr("'time' AS endpoint", "concat(id, '7') AS request_key")
+    rows = fetch_with_retries(spark, requests, flaky, scratch, parallelism=2, delay_seconds=0, calls_per_write=7)
+    times = rows.groupBy("attempt").agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at")).orderBy("attempt").collect()
+    assert [t[:2] for t in times] == [(0, 60), (1, 60)] and times[0][3] <= times[1][2]
+    assert len(os.listdir(f"{scratch}/responses")) < 10

@@ -27,13 +27,14 @@ def read_landed(spark: SparkSession, landing_dir: str, table: str, more: str = "
 def current_rows(landed: DataFrame, key: str) -> DataFrame:
     """Rows of the latest landing of every ``key``; repeated rows are kept.
 
-    The latest ``fetched_at`` per key is a partial (map-side) aggregate, so a
-    key holding a large share of the rows costs nothing extra; the result has
-    one row per key and is semi-joined back (broadcast by AQE when small, a
-    skew-split sort-merge join otherwise).
+    Only keys that were landed more than once have rows to leave out. They are
+    few and go to every task, so that landed rows, nested records included, are
+    filtered where they are read, and a key with a large share of them is no burden.
     """
-    latest = landed.groupBy(key).agg(F.max("fetched_at").alias("fetched_at"))
-    return landed.join(latest, on=[key, "fetched_at"], how="left_semi")
+    replaced = landed.groupBy(F.col(key).alias("_key")).agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_latest")) \
+        .where("_first < _latest").drop("_first")
+    older = (F.col(key) == F.col("_key")) & (F.col("fetched_at") < F.col("_latest"))
+    return landed.na.drop(subset=[key, "fetched_at"]).join(F.broadcast(replaced), older, "left_anti")
 
 
 def previous_rows(landed: DataFrame, key: str) -> DataFrame:

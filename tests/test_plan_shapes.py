@@ -29,3 +29,12 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_fetch_log_filter_reaches_the_scan(spark, data_root):
     text = _plan(jobs.former_staff(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(endpoint), EqualTo(endpoint,time)" in text
+
+
+def test_landed_timesheets_are_filtered_where_they_are_read(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan(jobs.scan_timesheets(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

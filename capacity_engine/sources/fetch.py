@@ -68,6 +68,12 @@ DELAY_SECONDS = 2.8
 KEY = ["endpoint", "request_key"]
 # Quicker writes are followed by larger ones, so that a fast run doesn't spend its time on writing.
 SECONDS_PER_WRITE = 60
+MOST_GROWTH = 10
+
+
+def growth(seconds: float) -> float:
+    """How many times larger the next write may be, if this one took so long; it then takes a minute at most."""
+    return min(MOST_GROWTH, max(1.0, SECONDS_PER_WRITE / max(seconds, 1e-3)))
 
 
 def ship_by_value(obj) -> None:
@@ -151,8 +157,7 @@ def fetch_with_retries(spark: SparkSession, requests: DataFrame, transport: Tran
         next_calls = pending.where((F.col("attempt") == least["attempt"]) & (F.pmod(place, F.lit(shares)) == least["place"] % shares))
         tables.add("responses", call_api(next_calls, transport, parallelism, delay_seconds))
         tables.finish("responses")
-        if time.monotonic() - started < SECONDS_PER_WRITE:
-            calls_per_write *= 2
+        calls_per_write = int(calls_per_write * growth(time.monotonic() - started))
 
 
 def fetch_by_key(requests: DataFrame, transport: Transport, parallelism: int = 8,

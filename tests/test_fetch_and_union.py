@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from capacity_engine.sources.fetch import fetch_by_key, fetch_with_retries
+from capacity_engine.sources.fetch import fetch_by_key, fetch_with_retries, growth
 from capacity_engine.sources.landed import union_batches
 
 
@@ -73,6 +73,13 @@ def test_quick_calls_are_landed_in_few_writes(spark, scratch):
     assert len(os.listdir(f"{scratch}/responses")) < 10
 
 
+def test_writes_grow_towards_a_minute_each(spark, scratch):
+    requests = spark.range(400).selectExpr("'time' AS endpoint", "concat(id, 'x') AS request_key")
+    rows = fetch_with_retries(spark, requests, flaky, scratch, parallelism=2, delay_seconds=0, calls_per_write=5)
+    assert rows.count() == 400 and len(os.listdir(f"{scratch}/responses")) < 6
+    assert [growth(s) for s in (0, 3, 20, 60, 2800)] == [10, 10, 3, 1, 1]
+
+
 def test_first_attempts_go_before_repeated_ones(spark, scratch):
     requests = spark.range(60).selectExpr("'time' AS endpoint", "concat(id, '7') AS request_key")
     rows = fetch_with_retries(spark, requests, flaky, scratch, parallelism=2, delay_seconds=0, calls_per_write=7)

@@ -25,7 +25,7 @@ from capacity_engine.session import checkpoint_root
 SHINGLE = 5  # words
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # pairs of the least similarity share a band with a probability over 0.9999
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # of text that is cut into words at once, which takes 50 times the memory
 BLOCK_ROWS, BLOCK_BYTES = 256, 4 << 20  # of a part of the documents that share a band
 
 
@@ -34,6 +34,17 @@ def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
     A row of fewer words than a shingle has is one shingle.
     """
+    found, first = [bags_at_once(column[:0])], 0
+    for piece in slices([pa.RecordBatch.from_arrays([column], ["text"])], "text", SLICE_BYTES):
+        row, *rest = bags_at_once(piece["text"])
+        found.append((row + first, *rest))
+        first += len(piece)
+    row, shingle, count, code = map(np.concatenate, zip(*found))
+    return row, shingle, count, code
+
+
+def bags_at_once(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bags of a few texts."""
     _, _, _, hashes, bounds = words(column)
     spans = SpanHash(hashes)
     size = np.diff(bounds)

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -146,3 +147,15 @@ def test_only_dense_topics_share_long_prefixes():
         sides = vectors @ rng.standard_normal((64, bits)) > 0
         _, where, size = np.unique(sides @ (1 << np.arange(bits)), return_inverse=True, return_counts=True)
         assert least <= (size[where] > WINDOW).mean() <= most
+
+
+def test_shingles_of_many_texts_need_little_memory():
+    texts = pa.array([" ".join(f"w{(i * 7 + j) % 900}" for j in range(2000)) for i in range(800)])
+    tracemalloc.start()
+    row, shingle, count, code = bags(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+    for i in (0, 399, 799):
+        _, shingles, counts, codes = bags(texts[i:i + 1])
+        assert (shingle[row == i] == shingles).all() and (count[row == i] == counts).all() and code[i] == codes[0]

@@ -16,7 +16,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capacity_engine.sources.scans import time_entries_raw
@@ -44,10 +44,26 @@ def name_time_entries(entries: DataFrame, owners: DataFrame) -> DataFrame:
     """Attach the owner's name to each entry through its exact timesheet key.
 
     No owner (or a null key) gives a null name; a key with two owners gives
-    the entry twice.
+    the entry twice. Entries that carry the ``user_name`` of the sheet they are
+    in (``timesheet_key``, one of the owned) keep it where they stand, if they
+    point to that sheet and it has one owner. Nearly all do, so few are joined;
+    so are those that carry no name.
     """
+    if "user_name" not in entries.columns:
+        return _joined_names(entries, owners)
+    # Hashes are small enough to go to every task; an entry that shares one by chance is joined.
+    several = owners.groupBy("timesheet_key").agg(F.count(F.lit(1)).alias("_owners")).where("_owners > 1") \
+        .select(F.xxhash64("timesheet_key").alias("_several")).distinct()
+    flagged = entries.join(F.broadcast(several), F.xxhash64("timesheet_key") == F.col("_several"), "left")
+    settled = F.coalesce(F.col("time_sheet_key") == F.col("timesheet_key"), F.lit(False)) \
+        & F.col("_several").isNull() & F.col("user_name").isNotNull()
+    return flagged.where(settled).select(*NAMED_ENTRY_COLUMNS).union(
+        _joined_names(flagged.where(~settled).drop("user_name"), owners))
+
+
+def _joined_names(entries: DataFrame, owners: DataFrame) -> DataFrame:
     o = owners.select(F.col("timesheet_key").alias("_owner_key"), "user_name")
-    joined = entries.join(o, entries["time_sheet_key"] == o["_owner_key"], "left")
+    joined = entries.join(o, F.col("time_sheet_key") == F.col("_owner_key"), "left")
     return joined.select(*NAMED_ENTRY_COLUMNS)
 
 
@@ -60,17 +76,17 @@ def daily_task_hours(named_entries: DataFrame) -> DataFrame:
     )
 
 
-def effort_estimates(daily_totals: DataFrame) -> DataFrame:
-    """Mean daily total per (user_name, task_name, client_name)."""
+def effort_estimates(daily_totals: DataFrame, *more: Column) -> DataFrame:
+    """Mean daily total per (user_name, task_name, client_name), with ``more`` aggregates of the same rows."""
     return daily_totals.groupBy("user_name", "task_name", "client_name").agg(
-        F.avg("actual_hours").alias("estimate")
+        F.avg("actual_hours").alias("estimate"), *more
     )
 
 
-def user_task_estimates(client_estimates: DataFrame) -> DataFrame:
-    """Unweighted mean of the client estimates per (user_name, task_name)."""
+def user_task_estimates(client_estimates: DataFrame, *more: Column) -> DataFrame:
+    """Unweighted mean of the client estimates per (user_name, task_name), with ``more`` aggregates of the same rows."""
     return client_estimates.groupBy("user_name", "task_name").agg(
-        F.avg("estimate").alias("estimate")
+        F.avg("estimate").alias("estimate"), *more
     )
 
 
@@ -81,7 +97,7 @@ def estimates_from_sheets(current_sheets: DataFrame, entries: DataFrame | None =
     estimates as lazy DataFrames sharing one lineage.
     """
     if entries is None:
-        entries = time_entries_raw(current_sheets)
+        entries = time_entries_raw(current_sheets, ("user_name",))
     named = name_time_entries(entries, timesheet_owners(current_sheets))
     daily = daily_task_hours(named)
     client = effort_estimates(daily)

@@ -122,6 +122,7 @@ def staffing_candidates(period_rows: DataFrame, load: DataFrame, calendar: DataF
 
     Who qualifies depends on the task's name alone, so people are ranked once per name
     and tasks look their name up. A task without candidates has one row with nulls.
+    ``daily`` gives ``actual_hours`` by person and task name, by day or in larger sums.
     """
     open_tasks = period_rows.where("user_name IS NULL AND task_key IS NOT NULL AND task_name IS NOT NULL").select(
         "project_number", "task_key", "task_name").distinct()

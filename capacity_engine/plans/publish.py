@@ -139,7 +139,8 @@ def publish_run(land: Landing, params: PlanParams, tables: RunTables) -> DataFra
     Estimates and plan are computed once, and counted on the way.
     """
     spark, counts = land.spark, StageCounts()
-    named = counts.of("named_entries", est.name_time_entries(time_entries_raw(land.sheets), est.timesheet_owners(land.sheets)))
+    named = counts.of("named_entries", est.name_time_entries(
+        time_entries_raw(land.sheets, ("user_name",)), est.timesheet_owners(land.sheets)))
     daily = counts.of("daily_totals", est.daily_task_hours(named))
     client = counts.of("client_estimates", est.effort_estimates(daily))
     estimates = tables.add("ESTIMATES", counts.of("user_task_estimates", est.user_task_estimates(client)))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from capacity_engine.operators import estimates as est
 from capacity_engine.operators import forecasts, planning, reporting, staffing
 from capacity_engine.params import PlanParams
 from capacity_engine.plans.landing import Landing
+from capacity_engine.session import checkpoint_root
 from capacity_engine.sources import scans
 
 DEFAULT = PlanParams()
@@ -63,8 +66,10 @@ def project_progress(spark: SparkSession, landing_dir: str, params: PlanParams =
 
 def staffing_candidates(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT, k: int = 3) -> DataFrame:
     """Who could take each unassigned task of the coming period."""
-    land = Landing(spark, landing_dir)
-    rows = planning.period_filter_intended(land.plan(params), params.as_of)
-    chain = land.estimate_chain
+    checkpoint_root(spark)
+    land, hours = Landing(spark, landing_dir), F.sum("actual_hours").alias("actual_hours")
+    # Entries are summed once, for the plan, the estimates and the logged hours.
+    work = est.user_task_estimates(est.effort_estimates(land.estimate_chain["daily_totals"], hours), hours).checkpoint()
+    rows = planning.period_filter_intended(land.plan(params, work), params.as_of)
     return staffing.staffing_candidates(rows, reporting.user_period_load(rows), land.raw("staff_calendar"),
-                                        chain["user_task_estimates"], chain["daily_totals"], params.as_of, k)
+                                        work.drop("actual_hours"), work.drop("estimate"), params.as_of, k)

@@ -41,7 +41,7 @@ def _batch_id(batch_id: int) -> str:
 def timesheet_stream_tables(tagged: DataFrame) -> dict[str, DataFrame]:
     """The timesheet store of the streams: entries, sheets, quarantine and raw-date entries."""
     tables = timesheet_tables(tagged)
-    tables["entries_raw"] = scans.time_entries_raw(tagged, HIDDEN)
+    tables["entries_raw"] = scans.time_entries_raw(tagged, ("user_name", *HIDDEN))
     return tables
 
 
@@ -92,13 +92,12 @@ def current_sheets_and_entries(spark: SparkSession, store: LandingStore) -> tupl
     empty = spark.createDataFrame([], LANDED_SCHEMAS["timesheets"])
     tagged = tag_landing(empty, "timesheets")
     sheets = store.current("sheets", _with_hidden(scans.scan_timesheets(tagged)))
-    entries = store.current("entries_raw", _with_hidden(scans.time_entries_raw(tagged)))
+    entries = store.current("entries_raw", _with_hidden(scans.time_entries_raw(tagged, ("user_name",))))
     return sheets, entries
 
 
-def estimates_from_store(spark: SparkSession, store: LandingStore,
-                         pairs: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Client-level and user-task estimates from a timesheet store.
+def estimates_from_store(spark: SparkSession, store: LandingStore, pairs: DataFrame | None = None) -> DataFrame:
+    """Client-level estimates from a timesheet store.
 
     With ``pairs`` (user_name, task_name), only those estimates are computed:
     entries are first cut to the pairs' task names, then to the pairs.
@@ -109,8 +108,7 @@ def estimates_from_store(spark: SparkSession, store: LandingStore,
     named = est.name_time_entries(entries, est.timesheet_owners(sheets))
     if pairs is not None:
         named = named.join(pairs, ["user_name", "task_name"], "left_semi")
-    client = est.effort_estimates(est.daily_task_hours(named))
-    return {"client_estimates": client, "user_task_estimates": est.user_task_estimates(client)}
+    return est.effort_estimates(est.daily_task_hours(named))
 
 
 def _touched_pairs(spark: SparkSession, store: LandingStore, request_keys: DataFrame,
@@ -158,7 +156,9 @@ def estimates_stream(spark: SparkSession, landing_dir: str, out_dir: str | None
         if not first:
             pairs = before.unionByName(_touched_pairs(spark, store, request_keys, sheet_keys)).distinct() \
                 .checkpoint(eager=True)
-        tables = estimates_from_store(spark, store, pairs)
+        # Both logs and their landing ids read the same estimates, computed once.
+        client = estimates_from_store(spark, store, pairs).checkpoint()
+        tables = {"client_estimates": client, "user_task_estimates": est.user_task_estimates(client)}
         refreshed_at = F.timestamp_micros(F.lit(batch_id)).cast("timestamp_ntz")
         keys = (tables["user_task_estimates"] if first else pairs).select(
             pair_key.alias("_landing_key"), refreshed_at.alias("_fetched_at"))
@@ -169,7 +169,7 @@ def estimates_stream(spark: SparkSession, landing_dir: str, out_dir: str | None
 
     source = read_stream(spark, landing_dir, "timesheets", max_files_per_trigger)
     run(source.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint))
-    schema = _with_hidden(estimates_from_store(spark, store)["user_task_estimates"])
+    schema = _with_hidden(est.user_task_estimates(estimates_from_store(spark, store)))
     return user_log.current("user_task_estimates", schema)
 
 

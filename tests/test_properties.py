@@ -1,8 +1,11 @@
 """Properties that must hold whatever the data: conservation, row counts, partition independence."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from capacity_engine.operators import estimates
 from capacity_engine.operators.estimates import DAILY_KEYS
 from capacity_engine.plans import jobs
 from compare import as_multiset, spark_rows
@@ -42,3 +45,19 @@ def test_results_do_not_depend_on_partitioning(spark, folder, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_few_entries_are_joined_to_be_named(spark, monkeypatch):
+    # Made-up sheets: one owner, two owners, none, and an entry in "a" that points to "b".
+    sheets = spark.createDataFrame([("a", "ann"), ("b", "bo"), ("b", "Bo"), ("c", None), ("c", None)], "timesheet_key string, user_name string")
+    points_to = {"a": ["a"] * 20 + ["b", None, "z"], "b": ["b"], "c": ["c"]}
+    blank = [c for c in estimates.NAMED_ENTRY_COLUMNS if c not in ("time_sheet_key", "user_name")]
+    entries = sheets.join(spark.createDataFrame([(k, t) for k, ts in points_to.items() for t in ts], "timesheet_key string, time_sheet_key string"),
+                          "timesheet_key").select("*", *[F.lit(None).cast("string").alias(c) for c in blank])
+    owners = estimates.timesheet_owners(sheets)
+    joined, join = [], estimates._joined_names
+    monkeypatch.setattr(estimates, "_joined_names", lambda e, o: joined.append(e.count()) or join(e, o))
+    names = [Counter(map(tuple, estimates.name_time_entries(e, owners).select("time_sheet_key", "user_name").collect()))
+             for e in (entries, entries.drop("user_name"))]
+    assert names[0] == names[1] == {("a", "ann"): 20, ("b", "bo"): 3, ("b", "Bo"): 3, (None, None): 1, ("z", None): 1, ("c", None): 2}
+    assert joined == [7, 27]

@@ -90,8 +90,9 @@ def user_task_estimates(client_estimates: DataFrame, *more: Column) -> DataFrame
     )
 
 
-def estimates_from_sheets(current_sheets: DataFrame, entries: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The whole estimate chain over current timesheet rows.
+def estimates_from_sheets(current_sheets: DataFrame, entries: DataFrame | None = None,
+                          people: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The whole estimate chain over current timesheet rows, or that of some ``people`` (``user_name``) only.
 
     Returns the named entries, daily totals, client estimates and user-task
     estimates as lazy DataFrames sharing one lineage.
@@ -99,6 +100,8 @@ def estimates_from_sheets(current_sheets: DataFrame, entries: DataFrame | None =
     if entries is None:
         entries = time_entries_raw(current_sheets, ("user_name",))
     named = name_time_entries(entries, timesheet_owners(current_sheets))
+    if people is not None:
+        named = named.join(F.broadcast(people), "user_name", "left_semi").select(*NAMED_ENTRY_COLUMNS)
     daily = daily_task_hours(named)
     client = effort_estimates(daily)
     return {
@@ -109,6 +112,18 @@ def estimates_from_sheets(current_sheets: DataFrame, entries: DataFrame | None =
     }
 
 
+def people_landed_since(landed_sheets: DataFrame, since) -> DataFrame:
+    """Everybody whose estimates may have moved with the timesheets fetched from ``since`` on.
+
+    These are the owners of all sheets, replaced ones included, under the request keys landed
+    since then, and whoever owns a sheet that an entry in them points to.
+    """
+    keys = landed_sheets.where(F.col("fetched_at") >= since).select("request_key").distinct()
+    sheets = landed_sheets.join(F.broadcast(keys), "request_key", "left_semi")
+    named = name_time_entries(time_entries_raw(sheets, ("user_name",)), timesheet_owners(landed_sheets))
+    return sheets.select("user_name").union(named.select("user_name")).distinct()
+
+
 def estimate_drift(previous: DataFrame, current: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Person and task estimates that appeared, disappeared or moved between two states.
 

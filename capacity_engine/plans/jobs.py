@@ -419,7 +419,8 @@ def estimate_drift(spark: SparkSession, landing_dir: str, before: datetime | Non
 
     The previous state is the timesheet landings fetched before ``before``
     (default: midnight of the latest landing day); the current state is all
-    landings.
+    landings. Both are computed for the people whom later landings can concern;
+    the estimates of all others are the same in both.
     """
     sheets = read_landed(spark, landing_dir, "timesheets")
     if before is None:
@@ -428,11 +429,13 @@ def estimate_drift(spark: SparkSession, landing_dir: str, before: datetime | Non
         cutoff = before
     land = Landing(spark, landing_dir)
     if cutoff is None:
-        previous = land.estimate_chain["user_task_estimates"].limit(0)
-    else:
-        previous_sheets = landed_as_of(sheets, "request_key", ntz_literal(cutoff))
-        previous = est.estimates_from_sheets(previous_sheets)["user_task_estimates"]
-    return est.estimate_drift(previous, land.estimate_chain["user_task_estimates"])
+        current = land.estimate_chain["user_task_estimates"]
+        return est.estimate_drift(current.limit(0), current)
+    since = ntz_literal(cutoff)
+    people = est.people_landed_since(sheets, since)
+    previous, current = (est.estimates_from_sheets(s, people=people)["user_task_estimates"]
+                         for s in (landed_as_of(sheets, "request_key", since), land.sheets))
+    return est.estimate_drift(previous, current)
 
 
 def plan_changes(spark: SparkSession, landing_dir: str, params: PlanParams = DEFAULT) -> DataFrame:

@@ -4,8 +4,11 @@ import datetime as dt
 
 import pytest
 
+from capacity_engine.functions import ntz_literal
+from capacity_engine.operators import estimates
 from capacity_engine.params import PlanParams
 from capacity_engine.plans import jobs
+from capacity_engine.sources.landed import read_landed
 from landing import T0, entry, write_landing
 
 AS_OF = dt.datetime(2024, 3, 10)
@@ -149,3 +152,22 @@ def test_estimate_drift_shows_the_relanded_history(spark, landing):
     drift = {(r.user_name, r.task_name): (r.previous_estimate, r.current_estimate)
              for r in jobs.estimate_drift(spark, landing, before=LATER).collect()}
     assert drift == {("ann", "Design"): (40.0, 7.0)}
+
+
+def test_estimate_drift_follows_entries_to_the_owners_of_relanded_sheets(spark, scratch):
+    # Made-up sheets: e1's sheet has an entry in e2's sheet, which is landed again under another name. e3 has no part in it.
+    def sheet(key, request, user, fetched, *entries):
+        return {"timesheet_key": key, "request_key": request, "user_name": user, "fetched_at": fetched,
+                "week_start": "2024-01-01", "sheet_status": "Approved", "time_entries": list(entries)}
+
+    later = T0 + dt.timedelta(days=1)
+    folder = write_landing(spark, f"{scratch}/relanded", timesheets=[
+        sheet("s1", "e1", "ann", T0, entry("s1", "Design", "C", "2024-01-02", "X", 4.0), entry("s2", "Copy", "C", "2024-01-02", "X", 3.0)),
+        sheet("s2", "e2", "bo", T0), sheet("s2", "e2", "Bo", later),
+        sheet("s3", "e3", "eve", T0, entry("s3", "Design", "C", "2024-01-02", "X", 5.0)),
+    ])
+    drift = {(r.user_name, r.task_name): (r.previous_estimate, r.current_estimate)
+             for r in jobs.estimate_drift(spark, folder, before=later).collect()}
+    assert drift == {("bo", "Copy"): (3.0, None), ("Bo", "Copy"): (None, 3.0)}
+    concerned = estimates.people_landed_since(read_landed(spark, folder, "timesheets"), ntz_literal(later))
+    assert {name for name, in concerned.collect()} == {"bo", "Bo"}

@@ -11,7 +11,9 @@ a hot person or task never gathers its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capacity_engine.operators.estimates import DAILY_KEYS
@@ -23,6 +25,7 @@ LEVELS = [
     ("task_name", "service_code"),
     ("task_name",),
 ]
+PAIR = ("user_name", "task_name")
 
 
 def split_by_work_date(daily_totals: DataFrame, split_date: str = "2026-07-01"):
@@ -53,14 +56,37 @@ def fit_medians(train: DataFrame, accuracy: int = 10_000) -> dict[tuple[str, ...
 
 def predict(rows: DataFrame, medians: dict[tuple[str, ...], DataFrame], overall: float,
             min_rows: int = 3) -> DataFrame:
-    """Add ``predicted`` to ``rows`` from the most specific level with enough history."""
-    out = rows
-    picks = []
-    for i, (level, stats) in enumerate(medians.items()):
-        out = out.join(stats, list(level), "left")
-        picks.append(F.when(F.col(f"_n{i}") >= min_rows, F.col(f"_m{i}")))
-    helper = [c for c in out.columns if c.startswith("_m") or c.startswith("_n")]
-    return out.withColumn("predicted", F.coalesce(*picks, F.lit(float(overall)))).drop(*helper)
+    """Add ``predicted`` to ``rows`` from the most specific level with enough history.
+
+    The levels of a person and task come in one join: a pair carries the medians of its
+    clients and services, so that rows are exchanged once for all of these levels.
+    """
+    enough = {level: stats.where(F.col(f"_n{i}") >= min_rows).na.drop(subset=list(level))
+              .select(*level, F.col(f"_m{i}").alias("_m")) for i, (level, stats) in enumerate(medians.items())}
+    of_pairs = [level for level in enough if set(PAIR) <= set(level)]
+    out, picks = rows, []
+    if of_pairs:
+        parts = [enough[level].select(*PAIR, F.lit(i).alias("_level"), _rest(level).alias("_rest"), "_m")
+                 for i, level in enumerate(of_pairs)]
+        found = reduce(DataFrame.union, parts).groupBy(*PAIR).agg(*[
+            F.map_from_entries(F.collect_list(F.when(F.col("_level") == i, F.struct("_rest", "_m")))).alias(f"_p{i}")
+            for i in range(len(of_pairs))])
+        # Only the medians found go on with the rows, not those of the whole pair.
+        out = out.join(found, list(PAIR), "left").select(*rows.columns, *[
+            F.col(f"_p{i}")[_rest(level)].alias("_m" + "_".join(level)) for i, level in enumerate(of_pairs)])
+    for level, stats in enough.items():
+        found_here = "_m" + "_".join(level)
+        if level not in of_pairs:
+            out = out.join(stats.withColumnRenamed("_m", found_here), list(level), "left")
+        picks.append(F.col(found_here))
+    return out.select(*rows.columns, F.coalesce(*picks, F.lit(float(overall))).alias("predicted"))
+
+
+def _rest(level: tuple[str, ...]) -> Column:
+    """What a level adds to person and task, as a key; null if a part of it is null."""
+    more = [F.col(c) for c in level if c not in PAIR]
+    return F.when(reduce(lambda a, b: a & b, [c.isNotNull() for c in more], F.lit(True)),
+                  F.to_json(F.array(F.lit(""), *more)))
 
 
 def hours_model(daily_totals: DataFrame, split_date: str = "2026-07-01", min_rows: int = 3) -> DataFrame:

@@ -20,6 +20,24 @@ def test_hours_model_beats_the_mean_baseline(spark, data_root, folder):
         model.baseline_predictions(daily))
 
 
+def test_most_specific_median_is_found_with_one_join_for_all_levels_of_a_pair(spark):
+    # Made-up totals: ann's designs for C have their own median by service A, but too few rows by service B.
+    rows = [("ann", "Design", "C", "A", 1.0)] * 3 + [("ann", "Design", "C", "B", 5.0)] * 2 + [("ann", "Design", "D", "A", 8.0)] * 4 \
+        + [("bo", "Copy", "C", "A", 2.0)] * 3
+    columns = ["user_name", "task_name", "client_name", "service_code"]
+    train = spark.createDataFrame(rows, [*columns, "actual_hours"])
+    asked = {("ann", "Design", "C", "A"): 1.0, ("ann", "Design", "C", "B"): 1.0, ("ann", "Design", "E", "A"): 5.0,
+             ("cy", "Copy", "C", "A"): 2.0, ("cy", "Design", "C", "B"): 5.0, ("cy", "Other", "C", "A"): 9.0, (None, "Copy", None, "B"): 2.0}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = model.predict(spark.createDataFrame(list(asked), columns), model.fit_medians(train), 9.0)
+        joins = found._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+        assert {tuple(r[:4]): r.predicted for r in found.collect()} == asked
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joins == 3  # with person and task, task and service, and task
+
+
 def _rank_ok(values, q, got):
     values = sorted(values)
     n = len(values)
